@@ -33,3 +33,13 @@ def list_leaf_files(spark: SparkSession, root: str) -> list[str]:
     while it.hasNext():
         out.append(it.next().getPath().toString())
     return out
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file holding ``text`` (UTF-8), failing if it already exists."""
+    fs_, p = _fs_path(spark, path)
+    out = fs_.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
