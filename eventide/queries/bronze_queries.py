@@ -148,3 +148,15 @@ SELECT *, bronze_count - silver_count AS diff,
        WHEN bronze_count = 0 THEN 'missing_in_bronze' ELSE 'mismatch' END AS status
 FROM j
 """
+
+
+def source_mix(spark, tables_dir):
+    """Daily events and distinct users per event source."""
+    return activity.source_mix(_bronze(spark, tables_dir))
+
+
+SOURCE_MIX_SQL = """
+SELECT CAST(event_time AS DATE) AS day, source, count(*) AS events,
+       count(DISTINCT CASE WHEN user_id IS NOT NULL AND NOT regexp_matches(user_id, '^\\s*$') THEN user_id END) AS users
+FROM bronze_events WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs_, p = _fs_path(spark, path)
+    return bool(fs_.exists(p) and fs_.getFileStatus(p).isDirectory())
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time (supported by local and HDFS file systems)."""
     fs, p = _fs_path(spark, path)

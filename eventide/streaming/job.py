@@ -26,7 +26,7 @@ from eventide.operators.decode import decode, with_event_date
 from eventide.operators.windows import WATERMARK_DELAY, flatten_window, minute_counts
 from eventide.plans import index_store
 from eventide.schemas import EVENT_FIELDS
-from eventide.streaming.replay import record_stream
+from eventide.streaming.replay import record_stream, table_stream
 
 SINKS = ("bronze", "silver", "index")
 
@@ -94,13 +94,14 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
         raise
 
 
-def run(spark: SparkSession, staged_root: str, paths: JobPaths,
+def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
         sinks: Sequence[str] = SINKS, hourly: Sequence[str] = ("index",),
-        no_data_batches: bool = True) -> None:
+        no_data_batches: bool = True, table_path: str | None = None) -> None:
     """Run the chosen sinks over everything staged so far and wait for them.
 
-    Sinks named in ``hourly`` read one append hour per micro-batch; the others
-    take all available records in one micro-batch. ``no_data_batches=False``
+    Sinks named in ``hourly`` read one append hour per micro-batch from the
+    staged replay; the others take all available records in one micro-batch,
+    straight from ``table_path`` when it is given. ``no_data_batches=False``
     stops without the trailing batch that only advances the watermark, so a
     later restart continues exactly where an uninterrupted run would be.
     """
@@ -111,7 +112,10 @@ def run(spark: SparkSession, staged_root: str, paths: JobPaths,
     try:
         queries = []
         for sink in sinks:
-            stream = record_stream(spark, staged_root, 1 if sink in hourly else None)
+            if sink not in hourly and table_path is not None:
+                stream = table_stream(spark, table_path)
+            else:
+                stream = record_stream(spark, staged_root, 1 if sink in hourly else None)
             queries.append(starters[sink](decoded_events(stream), paths))
     finally:
         spark.conf.set(conf, previous)
