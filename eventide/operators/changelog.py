@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["window_start", "event_type"]
+# A null event type is a group of its own. Joins use these two plain columns
+# instead of a null-safe comparison, so that the join keys are the grouping
+# keys and the join reuses the aggregation's partitioning (no second shuffle).
+TYPE_KEY = ["_type_null", "_type"]
+JOIN_KEY = ["window_start", *TYPE_KEY]
+
+
+def _type_key():
+    return [F.col("event_type").isNull().alias("_type_null"),
+            F.coalesce(F.col("event_type"), F.lit("")).alias("_type")]
+
+
+def _type_from_key():
+    return F.when(~F.col("_type_null"), F.col("_type")).alias("event_type")
 
 
 def regressions(index: DataFrame) -> DataFrame:
@@ -14,17 +28,14 @@ def regressions(index: DataFrame) -> DataFrame:
     The running maximum is taken over the per-(key, batch) maxima, so a key's
     window holds one row per micro-batch that touched it, not its raw rows.
     """
-    docs = index.select(*KEY, "batch_id", "event_count").distinct().alias("d")
-    per_batch = (index.groupBy(*KEY, "batch_id").agg(F.max("event_count").alias("_batch_max")))
-    earlier = Window.partitionBy(*KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    prev = per_batch.select(*KEY, "batch_id",
-                            F.max("_batch_max").over(earlier).alias("prev_max")).alias("p")
-    cond = [F.col("d.window_start") == F.col("p.window_start"),
-            F.col("d.event_type").eqNullSafe(F.col("p.event_type")),
-            F.col("d.batch_id") == F.col("p.batch_id")]
-    return (docs.join(prev, cond)
-            .filter(F.col("p.prev_max").isNotNull() & (F.col("d.event_count") < F.col("p.prev_max")))
-            .select("d.window_start", "d.event_type", "d.batch_id", "d.event_count", "p.prev_max"))
+    keyed = index.select("window_start", *_type_key(), "batch_id", "event_count")
+    docs = keyed.distinct()
+    per_batch = keyed.groupBy(*JOIN_KEY, "batch_id").agg(F.max("event_count").alias("_batch_max"))
+    earlier = Window.partitionBy(*JOIN_KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    prev = per_batch.select(*JOIN_KEY, "batch_id", F.max("_batch_max").over(earlier).alias("prev_max"))
+    return (docs.join(prev, [*JOIN_KEY, "batch_id"])
+            .filter(F.col("prev_max").isNotNull() & (F.col("event_count") < F.col("prev_max")))
+            .select("window_start", _type_from_key(), "batch_id", "event_count", "prev_max"))
 
 
 def late_window_updates(index: DataFrame, late_span: int = 10) -> DataFrame:
@@ -38,49 +49,46 @@ def late_window_updates(index: DataFrame, late_span: int = 10) -> DataFrame:
                  F.max("span").alias("max_span")))
 
 
-def _full_outer(left: DataFrame, right: DataFrame) -> DataFrame:
-    cond = [left["window_start"] == right["window_start"],
-            left["event_type"].eqNullSafe(right["event_type"])]
-    return left.join(right, cond, "full_outer")
+def silver_index_compare(silver: DataFrame, index: DataFrame) -> DataFrame:
+    """Silver maximum per key against the latest index count, null type matching null.
 
-
-def silver_index_compare(silver: DataFrame, latest: DataFrame) -> DataFrame:
-    """Silver maximum per key against the latest index count, null type matching null."""
+    The latest index count is the changelog's maximum per window and type.
+    """
     s = (silver.filter(F.col("window").isNotNull())
-         .groupBy(F.col("window.start").alias("window_start"), "event_type")
-         .agg(F.max("event_count").alias("silver_count")))
-    i = latest.select("window_start", "event_type", F.col("event_count").alias("index_count"))
-    j = _full_outer(s, i)
-    return j.select(
-        F.coalesce(s["window_start"], i["window_start"]).alias("window_start"),
-        F.when(s["window_start"].isNotNull(), s["event_type"]).otherwise(i["event_type"]).alias("event_type"),
-        s["silver_count"], i["index_count"],
-        F.coalesce(s["silver_count"] == i["index_count"], F.lit(False)).alias("agree"))
-
-
-def reconcile(recount: DataFrame, silver: DataFrame) -> DataFrame:
+         .select(F.col("window.start").alias("window_start"), *_type_key(), "event_count")
+         .groupBy(*JOIN_KEY).agg(F.max("event_count").alias("silver_count")))
+    i = (index.select("window_start", *_type_key(), "event_count")
+         .groupBy(*JOIN_KEY).agg(F.max("event_count").alias("index_count")))
+    return (s.join(i, JOIN_KEY, "full_outer")
+            .select("window_start", _type_from_key(), "silver_count", "index_count",
+                    F.coalesce(F.col("silver_count") == F.col("index_count"), F.lit(False)).alias("agree")))
+
+
+def reconcile(bronze: DataFrame, silver: DataFrame, size: str = "1 minute") -> DataFrame:
     """Bronze recount against silver per window and type, with a status per key.
 
-    ``recount`` has the flat window-count shape; silver rows are summed per key
-    and counted, so repeated silver rows show up as duplicates.
+    Bronze rows with an event time are counted per window as in
+    ``windows.window_counts``; silver rows are summed per key and counted, so
+    repeated silver rows show up as duplicates.
     """
-    b = recount.select("window_start", "event_type", F.col("event_count").alias("bronze_count"))
+    b = (bronze.filter(F.col("event_time").isNotNull())
+         .select(F.window("event_time", size).start.alias("window_start"), *_type_key())
+         .groupBy(*JOIN_KEY).agg(F.count(F.lit(1)).alias("bronze_count")))
     s = (silver.filter(F.col("window").isNotNull())
-         .groupBy(F.col("window.start").alias("window_start"), "event_type")
+         .select(F.col("window.start").alias("window_start"), *_type_key(), "event_count")
+         .groupBy(*JOIN_KEY)
          .agg(F.sum("event_count").cast("long").alias("silver_count"),
               F.count(F.lit(1)).alias("silver_rows")))
-    j = _full_outer(b, s)
-    bc = F.coalesce(b["bronze_count"], F.lit(0))
-    sc = F.coalesce(s["silver_count"], F.lit(0))
-    rows = F.coalesce(s["silver_rows"], F.lit(0))
+    j = b.join(s, JOIN_KEY, "full_outer")
+    bc = F.coalesce(F.col("bronze_count"), F.lit(0))
+    sc = F.coalesce(F.col("silver_count"), F.lit(0))
+    rows = F.coalesce(F.col("silver_rows"), F.lit(0))
     status = (F.when((bc == sc) & (rows <= 1), "match")
                .when(rows > 1, "duplicate")
                .when(sc == 0, "missing_in_silver")
                .when(bc == 0, "missing_in_bronze")
                .otherwise("mismatch"))
-    return j.select(
-        F.coalesce(b["window_start"], s["window_start"]).alias("window_start"),
-        F.when(b["window_start"].isNotNull(), b["event_type"]).otherwise(s["event_type"]).alias("event_type"),
-        bc.cast("long").alias("bronze_count"), sc.cast("long").alias("silver_count"),
-        rows.cast("long").alias("silver_rows"), (bc - sc).cast("long").alias("diff"),
-        status.alias("status"))
+    return j.select("window_start", _type_from_key(),
+                    bc.cast("long").alias("bronze_count"), sc.cast("long").alias("silver_count"),
+                    rows.cast("long").alias("silver_rows"), (bc - sc).cast("long").alias("diff"),
+                    status.alias("status"))

@@ -60,11 +60,23 @@ def events_by_type_latest(latest: DataFrame) -> DataFrame:
     return _ranked_top(agg, "events", None).select("rank", "event_type", "events", "windows")
 
 
+HOUR_SECONDS = 3600
+
+
 def _gap_filled_hours(sums: DataFrame, bucket: str) -> DataFrame:
-    """Every hour from the first to the last bucket of ``sums``, zeros where absent."""
-    bounds = sums.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
-    hours = bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias(bucket))
+    """Every hour from the first to the last bucket of ``sums``, zeros where absent.
+
+    The hours are generated by ``spark.range`` across the cluster rather than
+    exploded from one row, so a long span does not land in a single task.
+    """
+    spark = sums.sparkSession
+    lo, hi = sums.agg(F.min(F.unix_seconds(bucket)), F.max(F.unix_seconds(bucket))).first()
+    if lo is None:
+        return sums.select(bucket, F.col("events").cast("long")).limit(0)
+    first, last = lo // HOUR_SECONDS, hi // HOUR_SECONDS
+    slices = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), (last - first) // 10000 + 1))
+    hours = spark.range(first, last + 1, numPartitions=slices).select(
+        F.timestamp_seconds(F.col("id") * HOUR_SECONDS).alias(bucket))
     return (hours.join(sums, bucket, "left")
             .select(bucket, F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events")))
 

@@ -125,9 +125,8 @@ def dedup_events(spark, tables_dir):
 
 def audit_reconcile(spark, tables_dir):
     """Silver counts against a recount of bronze, with a status per window and type."""
-    recount = windows.window_counts(_bronze(spark, tables_dir))
     silver = read_table(spark, tables_dir, "silver_counts")
-    return changelog.reconcile(recount, silver)
+    return changelog.reconcile(_bronze(spark, tables_dir), silver)
 
 
 AUDIT_RECONCILE_SQL = """

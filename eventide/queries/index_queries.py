@@ -203,7 +203,7 @@ WHERE a.event_count < (SELECT max(b.event_count) FROM d b WHERE b.window_start =
 
 def silver_index_compare(spark, tables_dir):
     """Silver against the latest index count per window and type."""
-    return changelog.silver_index_compare(_silver(spark, tables_dir), _latest(spark, tables_dir))
+    return changelog.silver_index_compare(_silver(spark, tables_dir), _index(spark, tables_dir))
 
 
 SILVER_INDEX_COMPARE_SQL = "WITH " + _LATEST_CTE + """,
