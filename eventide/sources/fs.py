@@ -24,6 +24,14 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs_.exists(p) and fs_.getFileStatus(p).isDirectory())
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file within one file system; fails if the target exists."""
+    fs_, p = _fs_path(spark, src)
+    _, q = _fs_path(spark, dst)
+    if not fs_.rename(p, q):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time (supported by local and HDFS file systems)."""
     fs, p = _fs_path(spark, path)

@@ -30,6 +30,15 @@ from eventide.streaming.replay import record_stream, table_stream
 
 SINKS = ("bronze", "silver", "index")
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Settings applied while the queries start (a query keeps them from then on,
+# and its checkpoint pins the state store on restart). RocksDB keeps window
+# state off the JVM heap; changelog checkpointing makes each commit small.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class JobPaths:
@@ -106,9 +115,13 @@ def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
     later restart continues exactly where an uninterrupted run would be.
     """
     starters = {"bronze": start_bronze, "silver": start_silver, "index": start_index}
-    conf = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "true" if no_data_batches else "false")
+    settings = dict(STREAM_SETTINGS)
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true" if no_data_batches else "false"
+    if spark.conf.get(STATE_PROVIDER_CONF, "").endswith("HDFSBackedStateStoreProvider"):
+        settings[STATE_PROVIDER_CONF] = ROCKSDB_PROVIDER
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         queries = []
         for sink in sinks:
@@ -118,7 +131,11 @@ def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
                 stream = record_stream(spark, staged_root, 1 if sink in hourly else None)
             queries.append(starters[sink](decoded_events(stream), paths))
     finally:
-        spark.conf.set(conf, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     await_all(spark, queries)
 
 
