@@ -1,8 +1,11 @@
 """File listings of a lake folder, as a DataFrame.
 
-Spark lists the folder recursively on the cluster, so there is no page limit:
-every file under the root appears. File contents are never read because the
-``content`` column is not selected.
+Spark lists the folder recursively (in parallel on the cluster for large
+folders), so there is no page limit: every non-empty file under the root
+appears. File contents are never read because the ``content`` column is not
+selected. Spark's file sources make no input split for a zero-length file, so
+empty files are absent from this listing; they hold no data, but a listing
+that must include them has to come from the storage's own inventory.
 """
 
 from __future__ import annotations
