@@ -38,7 +38,10 @@ def events_by_type(index: DataFrame) -> DataFrame:
 def _ranked_top(agg: DataFrame, measure: str, size: int | None) -> DataFrame:
     order = [F.col(measure).desc(), F.col("event_type").asc()]
     if size is None:
-        return number_rows(agg, [], order, out="rank").withColumn("rank", F.col("rank").cast("int"))
+        # Chunks are power-of-two bands of the measure, largest first, so the
+        # ranking is spread over tasks however many types there are.
+        band = -F.floor(F.log2(F.greatest(F.col(measure), F.lit(0)) + 1))
+        return number_rows(agg, [], order, chunk=band, out="rank").withColumn("rank", F.col("rank").cast("int"))
     top = agg.orderBy(*order).limit(size)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 

@@ -16,19 +16,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.ordinal import number_rows
 from eventide.operators.decode import decode
 from eventide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE
 
 BATCH_UNIT = "hour"
 
 
-def batch_hours(records: DataFrame) -> DataFrame:
-    """One row per non-empty UTC hour of ``kafka_ts``, numbered 0, 1, ... in time order.
+# Hours are numbered in chunks of thirty days (see functions.ordinal).
+CHUNK_SECONDS = 30 * 86400
+
 
-    The numbering window runs over one row per hour of the log's span.
-    """
+def batch_hours(records: DataFrame) -> DataFrame:
+    """One row per non-empty UTC hour of ``kafka_ts``, numbered 0, 1, ... in time order."""
     hours = records.select(F.date_trunc(BATCH_UNIT, "kafka_ts").alias("batch_hour")).distinct()
-    return hours.withColumn("batch_id", (F.row_number().over(Window.orderBy("batch_hour")) - 1).cast("long"))
+    numbered = number_rows(hours, [], ["batch_hour"],
+                           chunk=F.floor(F.unix_seconds("batch_hour") / CHUNK_SECONDS), out="_n")
+    return numbered.select("batch_hour", (F.col("_n") - 1).alias("batch_id"))
 
 
 def with_batches(records: DataFrame) -> DataFrame:
