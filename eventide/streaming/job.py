@@ -103,9 +103,24 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
         raise
 
 
+RECORDS_PER_STATE_PARTITION = 100_000
+
+
+def state_partitions(spark: SparkSession, records_per_batch: float) -> int:
+    """Shuffle partitions for stateful operators sized to the micro-batch volume.
+
+    A streaming checkpoint fixes the number at the first start, so it is
+    chosen from the expected records per micro-batch: one partition per
+    100,000 records, at most the session's ``spark.sql.shuffle.partitions``.
+    """
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-int(records_per_batch) // RECORDS_PER_STATE_PARTITION)))
+
+
 def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
         sinks: Sequence[str] = SINKS, hourly: Sequence[str] = ("index",),
-        no_data_batches: bool = True, table_path: str | None = None) -> None:
+        no_data_batches: bool = True, table_path: str | None = None,
+        partitions: int | None = None) -> None:
     """Run the chosen sinks over everything staged so far and wait for them.
 
     Sinks named in ``hourly`` read one append hour per micro-batch from the
@@ -113,10 +128,14 @@ def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
     straight from ``table_path`` when it is given. ``no_data_batches=False``
     stops without the trailing batch that only advances the watermark, so a
     later restart continues exactly where an uninterrupted run would be.
+    ``partitions`` sets the stateful operators' partitions at a first start
+    (see ``state_partitions``); a restart keeps those of its checkpoint.
     """
     starters = {"bronze": start_bronze, "silver": start_silver, "index": start_index}
     settings = dict(STREAM_SETTINGS)
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true" if no_data_batches else "false"
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     if spark.conf.get(STATE_PROVIDER_CONF, "").endswith("HDFSBackedStateStoreProvider"):
         settings[STATE_PROVIDER_CONF] = ROCKSDB_PROVIDER
     previous = {k: spark.conf.get(k, None) for k in settings}
