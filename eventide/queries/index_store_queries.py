@@ -24,6 +24,11 @@ def index_roundtrip(spark, tables_dir):
     return index_store.read_index(spark, root)
 
 
+INDEX_ROUNDTRIP_SQL = """
+SELECT event_type, event_count, date, window_start, window_end, batch_id FROM index_changelog
+"""
+
+
 def index_upsert_latest(spark, tables_dir):
     """Upsert the changelog into the keyed current-count table: first the earlier half of the
     batches, then every batch again (so the earlier half is replayed)."""
@@ -48,7 +53,30 @@ def index_bulk_ndjson(spark, tables_dir):
     return index_store.bulk_lines(_index(spark, tables_dir))
 
 
+INDEX_BULK_NDJSON_SQL = """
+WITH d AS (SELECT batch_id, row_number() OVER (PARTITION BY batch_id
+                  ORDER BY window_start NULLS FIRST, event_type NULLS FIRST, event_count NULLS FIRST) AS seq,
+                  json_object('event_type', event_type, 'event_count', event_count,
+                              'date', strftime(date, '%Y-%m-%d'),
+                              'window_start', strftime(window_start, '%Y-%m-%d %H:%M:%S'),
+                              'window_end', strftime(window_end, '%Y-%m-%d %H:%M:%S'))::VARCHAR AS doc
+           FROM index_changelog)
+SELECT batch_id, CAST(2 * seq - 1 AS BIGINT) AS line_no, '{"index":{"_index":"user_metrics_silver"}}' AS line FROM d
+UNION ALL
+SELECT batch_id, CAST(2 * seq AS BIGINT), doc FROM d
+"""
+
+
 def index_bulk_delivery(spark, tables_dir, sender=None):
     """Deliver bulk request bodies per batch; without a sender the bodies are only checked."""
     requests = index_store.bulk_requests(index_store.bulk_lines(_index(spark, tables_dir)))
     return index_store.deliver(requests, sender or index_store.DryRunSender())
+
+
+INDEX_BULK_DELIVERY_SQL = """
+WITH d AS (SELECT batch_id, count(*) AS docs FROM index_changelog GROUP BY batch_id),
+r AS (SELECT batch_id, unnest(range(0, CAST(ceil(docs / 500) AS BIGINT))) AS request_no, docs FROM d)
+SELECT batch_id, CAST(request_no AS BIGINT) AS request_no, CAST(least(500, docs - 500 * request_no) AS BIGINT) AS documents,
+       200 AS status, 0 AS item_errors
+FROM r
+"""
