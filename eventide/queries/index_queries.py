@@ -130,6 +130,30 @@ def metric_responses(spark, tables_dir):
     return metrics.response_bodies(_index(spark, tables_dir))
 
 
+METRIC_RESPONSES_SQL = """
+WITH au AS (SELECT count(*) FILTER (WHERE event_count > 0 AND window_start IS NOT NULL) AS active_users,
+                   'Active windows with event_count > 0' AS definition FROM index_changelog),
+bt AS (SELECT event_type, CAST(sum(event_count) AS BIGINT) AS events, count(*) AS documents
+       FROM index_changelog WHERE event_type IS NOT NULL GROUP BY event_type),
+top AS (SELECT event_type, events, row_number() OVER (ORDER BY documents DESC, event_type) AS rank FROM bt
+        QUALIFY rank <= 10),
+s AS (SELECT CAST(date AS TIMESTAMP) AS b, sum(event_count) AS events
+      FROM index_changelog WHERE date IS NOT NULL GROUP BY 1),
+h AS (SELECT unnest(generate_series(min(b), max(b), INTERVAL 1 HOUR)) AS b FROM s HAVING count(*) > 0),
+hist AS (SELECT strftime(h.b, '%Y-%m-%dT%H:%M:%S.000Z') AS w, CAST(coalesce(s.events, 0) AS BIGINT) AS events
+         FROM h LEFT JOIN s USING (b))
+SELECT 'active-users' AS endpoint, to_json({'active_users': active_users, 'definition': definition})::VARCHAR AS body FROM au
+UNION ALL
+SELECT 'events-by-type', to_json({'results': coalesce((SELECT list({'event_type': event_type, 'events': events} ORDER BY rank)
+                                                       FROM top), [])})::VARCHAR
+UNION ALL
+SELECT 'activity-windows', to_json({'results': coalesce((SELECT list({'window': w, 'events': events} ORDER BY w)
+                                                         FROM hist), [])})::VARCHAR
+UNION ALL
+SELECT 'event-count', to_json({'events': least((SELECT count(*) FROM index_changelog), 10000)})::VARCHAR
+"""
+
+
 def event_trends(spark, tables_dir, interval: str = "1 hour"):
     """Latest counts per type and epoch-aligned bucket, for trend charts."""
     return metrics.event_trends(_latest(spark, tables_dir), interval)
