@@ -28,7 +28,7 @@ def _required_string(v: Column, name: str) -> Column:
     kind = variant_type(v)
     return (F.when(v.isNull(), F.lit(f"{name}: missing"))
              .when(kind == "VOID", F.lit(f"{name}: null"))
-             .when(kind != "STRING", F.concat(F.lit(f"{name}: expected a string, got "), kind)))
+             .when(kind != "STRING", F.lit(f"{name}: expected a string")))
 
 
 def validate(payloads: DataFrame, body_col: str = "body") -> DataFrame:
@@ -61,7 +61,7 @@ def validate(payloads: DataFrame, body_col: str = "body") -> DataFrame:
                         .when(time_kind == "VOID", F.lit("event_time: null"))
                         .when(event_time.isNull(), F.lit("event_time: not a readable instant"))),
         "event_id": F.when(p["event_id"].isNotNull() & ~id_kind.isin("VOID", "STRING"),
-                           F.concat(F.lit("event_id: expected a string, got "), id_kind)),
+                           F.lit("event_id: expected a string")),
         "metadata": (F.when(p["metadata"].isNull(), F.lit(None))
                       .when(meta_kind == "VOID", F.lit("metadata: null"))
                       .when(~meta_kind.startswith("OBJECT"), F.lit("metadata: not an object"))
