@@ -123,6 +123,14 @@ def dedup_events(spark, tables_dir):
     return quality.dedup_by_event_id(_bronze(spark, tables_dir))
 
 
+DEDUP_EVENTS_SQL = """
+SELECT event_id, event_type, user_id, source, event_time, date FROM bronze_events
+WHERE event_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_time ASC NULLS LAST, event_type ASC NULLS LAST,
+                           user_id ASC NULLS LAST, source ASC NULLS LAST, date ASC NULLS LAST) = 1
+"""
+
+
 def audit_reconcile(spark, tables_dir):
     """Silver counts against a recount of bronze, with a status per window and type."""
     silver = read_table(spark, tables_dir, "silver_counts")
