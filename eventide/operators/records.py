@@ -34,34 +34,35 @@ def partition_stats(records: DataFrame) -> DataFrame:
                     F.decode("_top", "UTF-8").alias("top_key"), "top_key_records"))
 
 
-def _timed_events(records: DataFrame) -> DataFrame:
-    return decode(records, keep=["kafka_partition", "offset", "kafka_ts"]).filter(
-        F.col("event_time").isNotNull())
+# Record-log reports group decoded rows without filtering them first: a filter
+# on the decoded time would be pushed below the decoding and parse every value
+# twice. Rows without a time fall into null groups or are left out by
+# aggregate conditions, which Spark cannot push below the aggregation.
 
 
 def lag_quantiles(records: DataFrame) -> DataFrame:
     """Per hour of arrival: approximate lag quantiles (seconds) and the exact late share."""
-    ev = _timed_events(records)
+    ev = decode(records, keep=["kafka_ts"])
     lag = (F.unix_micros("kafka_ts") - F.unix_micros("event_time")) / F.lit(1e6)
     q = F.percentile_approx("lag", LAG_QUANTILES, QUANTILE_ACCURACY)
+    late = F.when(F.col("lag").isNotNull(), (F.col("lag") > WATERMARK_SECONDS).cast("double"))
     return (ev.withColumn("lag", lag)
             .groupBy(F.date_trunc("hour", "kafka_ts").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"),
-                 F.avg(F.when(F.col("lag") > WATERMARK_SECONDS, 1.0).otherwise(0.0)).alias("late_share"))
+            .agg(F.count("event_time").alias("records"), q.alias("_q"), F.avg(late).alias("late_share"))
+            .filter(F.col("records") > 0)
             .select("hour_start", "records",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"),
                     "late_share"))
 
 
-def backfill_candidates(records: DataFrame, window: str = "1 minute",
-                        delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Event dates with records that arrived after the watermark would have closed their window."""
-    ev = _timed_events(records)
-    closes = F.window("event_time", window).end + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+def backfill_candidates(records: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Event dates with records that arrived after the watermark would have closed their one-minute window."""
+    ev = decode(records, keep=["kafka_ts"])
+    closes = F.date_trunc("minute", "event_time") + F.expr(f"INTERVAL {60 + int(delay_seconds)} SECONDS")
     late = closes < F.col("kafka_ts")
     return (ev.groupBy(F.to_date("event_time").alias("date"))
             .agg(F.count(F.when(late, 1)).alias("late_records"),
-                 F.count(F.lit(1)).alias("records"),
+                 F.count("event_time").alias("records"),
                  F.min(F.when(late, F.col("kafka_ts"))).alias("first_late_arrival"),
                  F.max(F.when(late, F.col("kafka_ts"))).alias("last_late_arrival"))
             .filter(F.col("late_records") > 0))

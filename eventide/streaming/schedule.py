@@ -51,14 +51,18 @@ def thresholds(events: DataFrame, hours: DataFrame, delay: str = WATERMARK_DELAY
 
 
 def timed_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded events with a time, tagged with batch and late flag; and the batch hours."""
+    """Decoded events tagged with batch, threshold and late flag; and the batch hours.
+
+    Rows without an event time are kept (never late); consumers drop them
+    after aggregating. Filtering them first would be pushed below the
+    decoding and parse every value twice.
+    """
     hours = batch_hours(records)
     tagged = (records.withColumn("batch_hour", F.date_trunc(BATCH_UNIT, "kafka_ts"))
               .join(hours, "batch_hour"))
-    events = decode(tagged, keep=["kafka_partition", "offset", "kafka_ts", "batch_id"]).filter(
-        F.col("event_time").isNotNull())
+    events = decode(tagged, keep=["kafka_partition", "offset", "kafka_ts", "batch_id"])
     t = thresholds(events, hours)
-    window_end = F.window("event_time", WINDOW_SIZE).end
+    window_end = F.date_trunc("minute", "event_time") + F.expr(f"INTERVAL {WINDOW_SIZE}")
     marked = (events.join(t, "batch_id", "left")
               .withColumn("late", F.coalesce(window_end <= F.col("threshold"), F.lit(False))))
     return marked, hours
@@ -71,18 +75,34 @@ def late_events(records: DataFrame) -> DataFrame:
         "kafka_partition", "offset", "batch_id", "event_time", "event_type", "threshold")
 
 
+def _kept_counts(marked: DataFrame, *keys, closed_by=None) -> DataFrame:
+    """Kept events per (keys, window, type); with ``closed_by``, only windows ending by then.
+
+    Both conditions are aggregates, so they stay above the aggregation.
+    """
+    window_start = F.date_trunc("minute", "event_time")
+    aggs = [F.count("event_time").alias("n")]
+    if closed_by is not None:
+        ends_by = window_start + F.expr(f"INTERVAL {WINDOW_SIZE}") <= F.lit(closed_by)
+        aggs.append(F.max(ends_by.cast("int")).alias("_closed"))
+    counts = (marked.filter(~F.col("late"))
+              .groupBy(*keys, window_start.alias("window_start"), "event_type").agg(*aggs)
+              .filter(F.col("n") > 0))
+    if closed_by is not None:
+        counts = counts.filter(F.col("_closed") == 1).drop("_closed")
+    return counts
+
+
 def update_changelog(records: DataFrame) -> DataFrame:
     """Update-mode output: per batch, each changed (window, type) with its running kept count."""
     marked, _ = timed_events(records)
-    per_batch = (marked.filter(~F.col("late"))
-                 .groupBy("batch_id", F.window("event_time", WINDOW_SIZE).alias("window"), "event_type")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    running = Window.partitionBy("window", "event_type").orderBy("batch_id").rowsBetween(
+    per_batch = _kept_counts(marked, "batch_id")
+    running = Window.partitionBy("window_start", "event_type").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, 0)
     return per_batch.select(
         "event_type", F.sum("n").over(running).cast("long").alias("event_count"),
-        F.to_date("window.start").alias("date"),
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        F.to_date("window_start").alias("date"), "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SIZE}")).alias("window_end"),
         "batch_id")
 
 
@@ -90,9 +110,8 @@ def final_counts(records: DataFrame) -> DataFrame:
     """Append-mode output after the last batch: kept counts of windows closed by the final watermark."""
     marked, _ = timed_events(records)
     final_mark = marked.select(F.max("event_time") - F.expr(f"INTERVAL {WATERMARK_DELAY}")).scalar()
-    counts = (marked.filter(~F.col("late"))
-              .groupBy(F.window("event_time", WINDOW_SIZE).alias("window"), "event_type")
-              .agg(F.count(F.lit(1)).alias("event_count")))
-    return counts.filter(F.col("window.end") <= final_mark).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "event_type", "event_count", F.to_date("window.start").alias("date"))
+    counts = _kept_counts(marked, closed_by=final_mark)
+    window_end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SIZE}")
+    return counts.select(
+        "window_start", window_end.alias("window_end"), "event_type",
+        F.col("n").alias("event_count"), F.to_date("window_start").alias("date"))

@@ -119,8 +119,12 @@ def test_restart_equals_uninterrupted_run(spark, records, tmp_path):
 def test_late_plus_kept_is_everything(spark, records):
     marked, _ = schedule.timed_events(records)
     timed = dec.decode(records).filter(F.col("event_time").isNotNull()).count()
-    assert marked.count() == timed
-    assert schedule.late_events(records).count() == marked.filter("late").count()
+    assert marked.count() == records.count()
+    assert marked.filter(F.col("event_time").isNotNull()).count() == timed
+    assert marked.filter(F.col("event_time").isNull() & F.col("late")).count() == 0
+    late = schedule.late_events(records).count()
+    kept = marked.filter(F.col("event_time").isNotNull() & ~F.col("late")).count()
+    assert late + kept == timed
 
 
 def test_stream_dedup_keeps_first_delivery(spark, records, tmp_path):
