@@ -15,7 +15,8 @@ can disagree on what arrived late.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,35 @@ def state_partitions(spark: SparkSession, records_per_batch: float) -> int:
     return max(1, min(cap, -(-int(records_per_batch) // RECORDS_PER_STATE_PARTITION)))
 
 
+@contextmanager
+def stream_settings(spark: SparkSession, partitions: int | None = None,
+                    no_data_batches: bool = True) -> Iterator[None]:
+    """Session settings for queries started inside the block; restored afterwards.
+
+    A query keeps the settings it started with. ``partitions`` sets the
+    stateful operators' partitions at a first start (see ``state_partitions``;
+    a restart keeps those of its checkpoint). RocksDB state is used unless the
+    session chose a state store.
+    """
+    settings = dict(STREAM_SETTINGS)
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true" if no_data_batches else "false"
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    if spark.conf.get(STATE_PROVIDER_CONF, "").endswith("HDFSBackedStateStoreProvider"):
+        settings[STATE_PROVIDER_CONF] = ROCKSDB_PROVIDER
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
         sinks: Sequence[str] = SINKS, hourly: Sequence[str] = ("index",),
         no_data_batches: bool = True, table_path: str | None = None,
@@ -128,20 +158,10 @@ def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
     straight from ``table_path`` when it is given. ``no_data_batches=False``
     stops without the trailing batch that only advances the watermark, so a
     later restart continues exactly where an uninterrupted run would be.
-    ``partitions`` sets the stateful operators' partitions at a first start
-    (see ``state_partitions``); a restart keeps those of its checkpoint.
+    ``partitions`` is passed to ``stream_settings``.
     """
     starters = {"bronze": start_bronze, "silver": start_silver, "index": start_index}
-    settings = dict(STREAM_SETTINGS)
-    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true" if no_data_batches else "false"
-    if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    if spark.conf.get(STATE_PROVIDER_CONF, "").endswith("HDFSBackedStateStoreProvider"):
-        settings[STATE_PROVIDER_CONF] = ROCKSDB_PROVIDER
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
+    with stream_settings(spark, partitions, no_data_batches):
         queries = []
         for sink in sinks:
             if sink not in hourly and table_path is not None:
@@ -149,12 +169,6 @@ def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
             else:
                 stream = record_stream(spark, staged_root, 1 if sink in hourly else None)
             queries.append(starters[sink](decoded_events(stream), paths))
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
     await_all(spark, queries)
 
 
