@@ -159,3 +159,17 @@ def test_stream_user_activity_and_distinct_users(spark, records, tmp_path):
     joined = approx.join(exact, "window_start", "full_outer").collect()
     assert all(r["events"] == r["n"] for r in joined)
     assert all(abs(r["approx_users"] - r["exact"]) <= max(2, 0.05 * r["exact"]) for r in joined)
+
+
+def test_failure_of_one_query_stops_the_others(spark, tmp_path):
+    def fail(batch_df, batch_id):
+        raise ValueError("sink rejected the batch")
+
+    rate = spark.readStream.format("rate").option("rowsPerSecond", "5").load()
+    failing = (rate.writeStream.foreachBatch(fail)
+               .option("checkpointLocation", str(tmp_path / "ck1")).start())
+    endless = (rate.writeStream.format("noop")
+               .option("checkpointLocation", str(tmp_path / "ck2")).start())
+    with pytest.raises(Exception):
+        job.await_all(spark, [failing, endless])
+    assert not endless.isActive and not failing.isActive
