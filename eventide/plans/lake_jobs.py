@@ -66,9 +66,10 @@ def compact(spark: SparkSession, table: str, new_root: str, max_files: int = 4)
     hashable = [c for c in df.columns
                 if c != PARTITION_COLUMN and not isinstance(df.schema[c].dataType, MapType)]
     salt = F.pmod(F.xxhash64(*hashable), F.lit(max_files))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_partitioned(df.repartition(max(tasks, 1), F.col(PARTITION_COLUMN), salt), new_root)
     specs = _partition_specs(spark, table)
+    # At most one task per (partition, salt); the catalog knows the partitions.
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, len(specs) * max_files))
+    write_partitioned(df.repartition(tasks, F.col(PARTITION_COLUMN), salt), new_root)
     for spec in specs:
         spark.sql(f"ALTER TABLE {table} PARTITION ({_spec_literal(spec)}) "
                   f"SET LOCATION '{new_root}/{spec}'")
