@@ -32,3 +32,20 @@ def test_lag_quantiles_are_observed_lags_of_bounded_rank(spark, small_dir):
             assert hi > lo, "quantile is not an observed lag"
             best = min(abs(rank - q * n) for rank in range(lo + 1, hi + 1))
             assert best <= max(0.01 * n, 1)
+
+
+def test_approximate_distinct_users_within_bounds(spark, mid_dir, odd_dir):
+    from eventide.operators import activity
+    for folder in (mid_dir, odd_dir):
+        bronze = spark.read.parquet(f"{folder}/bronze_events.parquet")
+        approx = {r["bucket_start"]: r for r in activity.distinct_users_approx(bronze).collect()}
+        exact = {r["bucket_start"]: r for r in activity.distinct_users(bronze).collect()}
+        assert set(approx) == set(exact)
+        within = 0
+        for bucket, e in exact.items():
+            a = approx[bucket]
+            assert a["events"] == e["events"]
+            err = abs(a["approx_users"] - e["active_users"])
+            assert err <= 0.15 * e["active_users"] and (e["active_users"] >= 40 or err <= 2)
+            within += err <= 0.05 * e["active_users"]
+        assert within >= 0.95 * len(exact)
