@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 """Text bytes that are handled at once; a longer text forms a piece of its own."""
 
 
@@ -82,14 +82,23 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit fingerprint of each word."""
-        return mix(_spans(_byte_codes(seed)[self.data], self.begins[:-1], self.begins[1:], seed))
+        return span_hashes(self.data, self.begins[:-1], self.begins[1:], seed)
 
     def windows(self, size: int, hashes: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """First words of all windows of ``size`` words within a text, and the windows' fingerprints."""
         begin = np.arange(len(self))
         owner_end = np.repeat(self.ends, self.ends - self.starts)
         begin = begin[begin + size <= owner_end]
-        return begin, mix(_spans(hashes, begin, begin + size, seed + 1))
+        return begin, self.spans(hashes, begin, begin + size, seed)
+
+    def spans(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+        """A fingerprint of the words from each begin to its end."""
+        return mix(_spans(hashes, begin, end, seed + 1))
+
+
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit fingerprint of each data[begin:end]."""
+    return mix(_spans(_byte_codes(seed)[data], begin, end, seed))
 
 
 @functools.cache
@@ -128,7 +137,7 @@ def byte_windows(data: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     if len(data) < size:
         return np.zeros(0, np.uint64)
     begin = np.arange(len(data) - size + 1)
-    return mix(_spans(_byte_codes(seed)[data], begin, begin + size, seed))
+    return span_hashes(data, begin, begin + size, seed)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -138,6 +147,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def squeeze(data) -> bytes:
+    """Compressed bytes that know their size."""
+    view = memoryview(data).cast("B")
+    return len(view).to_bytes(8, "little") + pa.compress(pa.py_buffer(view), "zstd", asbytes=True)
+
+
+def expand(squeezed: bytes) -> bytes:
+    size = int.from_bytes(squeezed[:8], "little")
+    return pa.decompress(memoryview(squeezed)[8:], size, "zstd", asbytes=True)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers as compressed differences; small for sorted or repeating ones."""
     steps = np.diff(numbers.astype(np.int64), prepend=0)

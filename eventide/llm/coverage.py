@@ -9,12 +9,19 @@ cuts out all that they cover.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from eventide.llm.arrays import expand, pack, squeeze
 
 NO_ID = np.iinfo(np.int64).max
 """Documents without an id stand last: they lose what others say and remove nothing."""
 
+PACKED = "bucket int, n int, order binary, key binary, begins binary, content binary"
+
 
 def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(text, order, key): a null text is empty, and equal rows share their key."""
@@ -22,29 +29,81 @@ def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(text.alias("text"), order.alias("order"), F.xxhash64(order, text).alias("key"))
 
 
-def apply_cuts(texts: DataFrame, cuts: DataFrame, digest, schema: str) -> DataFrame:
-    """Each row of ``texts`` once, with ``digest(text bytes, begins)`` of the units to cut.
+def earlier(hashes: list[np.ndarray], order: np.ndarray) -> np.ndarray:
+    """For each entry, whether an equal one has a smaller order."""
+    by = np.lexsort((order, *hashes))
+    same = np.ones(max(len(by) - 1, 0), bool)
+    for h in hashes:
+        same &= h[by[1:]] == h[by[:-1]]
+    group = np.flatnonzero(np.append(True, ~same)) if len(by) else np.zeros(0, np.int64)
+    least = np.repeat(order[by[group]], np.diff(np.append(group, len(by))))
+    found = np.zeros(len(by), bool)
+    found[by] = order[by] > least
+    return found
+
+
+def packed(which: np.ndarray, bucket: np.ndarray, order, key, begins, content=None) -> pa.RecordBatch:
+    """The chosen entries as one row for each bucket; ``content`` gives the bytes to compare.
+
+    Entries without content are known cuts, which only pass through the group.
+    """
+    at = np.flatnonzero(which)
+    at = at[np.argsort(bucket[at], kind="stable")]
+    some, first = np.unique(bucket[at], return_index=True)
+    rows = [(b, len(x), pack(order[x]), pack(key[x]), pack(begins[x]),
+             content(x) if content else None)
+            for b, x in zip(some, np.split(at, first[1:]))]
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
+                                     names=["bucket", "n", "order", "key", "begins", "content"])
+
+
+def cuts(order: np.ndarray, key: np.ndarray, begins: np.ndarray) -> pa.Table:
+    """One row for each document among the entries, with its positions."""
+    by = np.lexsort((key, order))
+    order, key, begins = order[by], key[by], begins[by].astype(np.int32)
+    new = np.ones(len(by), bool)
+    new[1:] = (order[1:] != order[:-1]) | (key[1:] != key[:-1])
+    first = np.flatnonzero(new)
+    return pa.table({"order": order[first], "key": key[first], "begins": pa.array(
+        [x.tobytes() for x in np.split(begins, first[1:])] if len(first) else [], pa.binary())})
+
+
+def covered(length: int, begins: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``length`` places lie in a unit of ``size`` places at one of ``begins``."""
+    steps = np.zeros(length + 1, np.int32)
+    np.add.at(steps, begins, 1)
+    np.add.at(steps, begins + size, -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def _compress(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([
+            batch.column(1), batch.column(2),
+            pa.array([squeeze(t.as_buffer()) for t in batch.column(0)], pa.binary())], names=["order", "key", "text"])
+
+
+def apply_cuts(texts: DataFrame, begins: DataFrame, digest, schema: str) -> DataFrame:
+    """Each row of ``texts`` once, with ``digest(text as bytes, begins)`` of the units to cut.
 
-    ``cuts`` has (order, key, begins): packed positions, in any number of rows for a
-    document. ``digest`` returns the values for ``schema``.
+    ``begins`` has (order, key, begins) with packed 32-bit positions, in any number of
+    rows for a document. ``digest`` returns the values for ``schema``. Texts travel to
+    their positions compressed.
     """
-    from pyspark.sql.types import StructType
     fields = StructType.fromDDL(schema)
+    out = to_arrow_schema(StructType.fromDDL("order long, " + schema))
 
     def run(batches):
-        import pyarrow as pa
-        from pyspark.sql.pandas.types import to_arrow_schema
-        out = to_arrow_schema(StructType().add("order", "long").add("text", "string", True))
-        out = pa.schema([out.field("order"), *to_arrow_schema(fields)])
         for batch in batches:
             rows = []
             for order, text, parts in zip(*(batch.column(c) for c in ("order", "text", "begins"))):
-                begins = [np.frombuffer(p.as_buffer(), np.int32) for p in parts.values or ()] if parts.is_valid else []
-                begins = np.concatenate(begins) if begins else np.zeros(0, np.int32)
-                rows.append((order.as_py(), *digest(text.as_buffer(), begins)))
+                at = np.frombuffer(b"".join(parts.as_py() or ()), np.int32)
+                rows.append((order.as_py(), *digest(expand(text.as_py()), at)))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
 
-    merged = cuts.groupBy("order", "key").agg(F.collect_list("begins").alias("begins"))
-    return (texts.join(merged, ["order", "key"], "left").select("order", "text", "begins")
+    merged = begins.groupBy("order", "key").agg(F.collect_list("begins").alias("begins"))
+    return (texts.mapInArrow(_compress, "order long, key long, text binary")
+            .join(merged, ["order", "key"], "left").select("order", "text", "begins")
             .mapInArrow(run, "order long, " + schema)
             .select(F.when(F.col("order") != int(NO_ID), F.col("order")).alias("doc_id"), *fields.names))

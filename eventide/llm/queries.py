@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import contamination, window_dedup
+from eventide.llm import contamination, jaccard_join, language_centroids, substring_dedup, window_dedup
 from eventide.sources.tables import read_table
 
 
@@ -17,3 +17,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_window_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows of earlier documents."""
     return window_dedup.remove_repeated_windows(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    return substring_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document by its nearest centroid."""
+    return language_centroids.predicted_languages(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -2,8 +2,8 @@
 
 Each task counts its fingerprints in a few rows of cells; the tasks' counts are
 added cell by cell. A count can only be too high, so a fingerprint that occurs
-twice is always reported. Cells keep "never", "once" or "more", which is all that
-a search for repeats asks for, so the merged sketch needs one bit for each cell.
+twice is always reported. A search for repeats keeps one bit of each merged cell,
+"more than once"; estimates of frequencies keep counts up to 255.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.arrays import pack, pieces, unpack
+from eventide.llm.arrays import expand, pack, pieces, squeeze, unpack
 
 PARTS = 64
 MAX_BITS = 29
@@ -39,12 +39,20 @@ class Repeats:
         return found
 
 
+class Counts(Repeats):
+    """A sketch that kept its counts."""
+
+    def least(self, hashes: np.ndarray) -> np.ndarray:
+        """At least the count of each fingerprint, up to 255."""
+        return np.minimum(*(cells[_cells(hashes, row, self.bits)] for row, cells in enumerate(self.rows)))
+
+
 def count_bytes(df: DataFrame, text: str) -> int:
     """UTF-8 bytes of a column over all rows."""
     return df.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
-def find_repeats(df: DataFrame, fingerprints, expected: int):
+def find_repeats(df: DataFrame, fingerprints, expected: int, kind: type = Repeats):
     """Broadcast sketch of the fingerprints that ``fingerprints(batch)`` gives for pieces of ``df``.
 
     The first column of ``df`` must be its text. ``expected`` is about how many
@@ -52,7 +60,7 @@ def find_repeats(df: DataFrame, fingerprints, expected: int):
     ``MAX_BITS``; beyond that it reports more that are not repeated, but never loses
     a repeated one.
     """
-    bits = min(MAX_BITS, max(16, int(2 * expected).bit_length()))
+    bits = min(MAX_BITS if kind is Repeats else MAX_BITS - 3, max(16, int(2 * expected).bit_length()))
     share = 2**bits // PARTS
 
     def count(batches):
@@ -61,12 +69,12 @@ def find_repeats(df: DataFrame, fingerprints, expected: int):
 
         def counted():
             hashes = np.concatenate(held)
-            out = {"part": [], "n": [], "cells": [], "more": []}
+            out = {"part": [], "n": [], "cells": [], "counts": []}
             for row in range(len(_ROWS)):
                 cells = np.sort(_cells(hashes, row, bits))
                 new = np.append(True, cells[1:] != cells[:-1])
                 at = np.flatnonzero(new)
-                more = np.diff(np.append(at, len(cells))) > 1
+                counts = np.minimum(np.diff(np.append(at, len(cells))), 255).astype(np.uint8)
                 cells = cells[at]
                 cuts = np.searchsorted(cells, np.arange(PARTS + 1) * share)
                 for p in range(PARTS):
@@ -75,9 +83,9 @@ def find_repeats(df: DataFrame, fingerprints, expected: int):
                         out["part"].append(row * PARTS + p)
                         out["n"].append(b - a)
                         out["cells"].append(pack(cells[a:b] - p * share))
-                        out["more"].append(np.packbits(more[a:b]).tobytes())
+                        out["counts"].append(squeeze(counts[a:b]))
             return pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [("part", pa.int32()), ("n", pa.int64()), ("cells", pa.binary()), ("more", pa.binary())]))
+                [("part", pa.int32()), ("n", pa.int64()), ("cells", pa.binary()), ("counts", pa.binary())]))
 
         for piece in pieces(batches):
             held.append(fingerprints(piece))
@@ -90,18 +98,18 @@ def find_repeats(df: DataFrame, fingerprints, expected: int):
 
     def merge(key, table):
         import pyarrow as pa
-        once, more = np.zeros(share, bool), np.zeros(share, bool)
-        for n, cells, flags in zip(*(table.column(c).to_pylist() for c in ("n", "cells", "more"))):
+        total = np.zeros(share, np.uint8)
+        for n, cells, counts in zip(*(table.column(c).to_pylist() for c in ("n", "cells", "counts"))):
             cells = unpack(cells, n)
-            more[cells] |= once[cells] | (np.unpackbits(np.frombuffer(flags, np.uint8), count=n) > 0)
-            once[cells] = True
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
-                         "flags": pa.array([np.packbits(more, bitorder="little").tobytes()], pa.binary())})
+            total[cells] += np.minimum(np.frombuffer(expand(counts), np.uint8), 255 - total[cells])
+        flags = np.packbits(total > 1, bitorder="little") if kind is Repeats else total
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "flags": pa.array([flags.tobytes()], pa.binary())})
 
-    merged = (df.mapInArrow(count, "part int, n long, cells binary, more binary")
+    merged = (df.mapInArrow(count, "part int, n long, cells binary, counts binary")
               .groupBy("part").applyInArrow(merge, "part int, flags binary"))
-    rows = [np.zeros(2**bits // 8, np.uint8) for _ in _ROWS]
+    size = share // 8 if kind is Repeats else share
+    rows = [np.zeros(size * PARTS, np.uint8) for _ in _ROWS]
     for part, flags in merged.toLocalIterator():
         row, p = divmod(part, PARTS)
-        rows[row][p * share // 8:(p + 1) * share // 8] = np.frombuffer(flags, np.uint8)
-    return df.sparkSession.sparkContext.broadcast(Repeats(bits, rows))
+        rows[row][p * size:(p + 1) * size] = np.frombuffer(flags, np.uint8)
+    return df.sparkSession.sparkContext.broadcast(kind(bits, rows))

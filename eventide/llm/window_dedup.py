@@ -2,7 +2,7 @@
 
 Two passes read the corpus. The first counts the fingerprints of all windows in a
 count-min sketch, whose counts are never too low. The second sends only the windows
-that the sketch calls repeated to exact groups, and there compares them by 128-bit
+that the sketch calls repeated to exact groups, and there compares them by 96-bit
 fingerprints. Within a piece of a task's input, a window is sent only from its
 earliest document, so that a passage with many copies does not fill its group.
 """
@@ -12,31 +12,15 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from eventide.llm.arrays import SPACED, Words, pack, pieces, unpack
-from eventide.llm.coverage import apply_cuts, keyed_texts
+from eventide.llm.arrays import SPACED, Words, pieces, unpack
+from eventide.llm.coverage import PACKED, apply_cuts, covered, cuts, earlier, keyed_texts, packed
 from eventide.llm.repeats import count_bytes, find_repeats
 
 BYTES_PER_WORD = 7
 GROUP_BYTES = 16 << 20
 """Corpus bytes for each exact group; it holds only those of their windows that repeat."""
-_SENT = "bucket int, n int, order binary, key binary, begins binary, hashes binary"
-
-
-def earlier(hashes: list[np.ndarray], order: np.ndarray) -> np.ndarray:
-    """For each entry, whether an equal one has a smaller order."""
-    by = np.lexsort((order, *hashes))
-    same = np.ones(max(len(by) - 1, 0), bool)
-    for h in hashes:
-        same &= h[by[1:]] == h[by[:-1]]
-    group = np.flatnonzero(np.append(True, ~same)) if len(by) else np.zeros(0, np.int64)
-    least = np.repeat(order[by[group]], np.diff(np.append(group, len(by))))
-    found = np.zeros(len(by), bool)
-    found[by] = order[by] > least
-    return found
-
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """(order, key, begins): first words of the windows that an earlier document contains."""
@@ -60,57 +44,26 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             doc = np.searchsorted(words.ends, begin, "right")
             begin = begin - words.starts[doc]
             known = earlier([low, high], order[doc])
-            yield from sent(known, key[doc].view(np.uint64) % np.uint64(buckets), order[doc], key[doc], begin)
-            yield from sent(~known, high % np.uint64(buckets), order[doc], key[doc], begin, low, high)
+            yield packed(known, key[doc].view(np.uint64) % np.uint64(buckets), order[doc], key[doc], begin)
+            yield packed(~known, high % np.uint64(buckets), order[doc], key[doc], begin,
+                         lambda x: low[x].tobytes() + (high[x] >> np.uint64(32)).astype(np.uint32).tobytes())
 
     def compare(key, table):
         entries = [[], [], []], [[], [], [], [], []]
         for n, order, key, begins, hashes in zip(*(table.column(c).to_pylist() for c in table.column_names[1:])):
             columns = [unpack(x, n) for x in (order, key, begins)]
             if hashes is not None:
-                columns.extend(np.frombuffer(hashes, np.uint64).reshape(2, n))
+                columns += [np.frombuffer(hashes, np.uint64, n), np.frombuffer(hashes, np.uint32, n, 8 * n)]
             for held, column in zip(entries[hashes is not None], columns):
                 held.append(column)
         known, new = ([np.concatenate(c) if c else np.zeros(0, np.int64) for c in e] for e in entries)
         found = earlier(new[3:], new[0])
         return cuts(*(np.concatenate([k, c[found]]) for k, c in zip(known, new)))
 
-    return (texts.mapInArrow(candidates, _SENT).groupBy("bucket")
+    return (texts.mapInArrow(candidates, PACKED).groupBy("bucket")
             .applyInArrow(compare, "order long, key long, begins binary"))
 
 
-def sent(which, bucket, order, key, begins, *hashes):
-    """The chosen entries as one packed row for each bucket."""
-    at = np.flatnonzero(which)
-    at = at[np.argsort(bucket[at], kind="stable")]
-    some, first = np.unique(bucket[at], return_index=True)
-    rows = [(b, len(x), pack(order[x]), pack(key[x]), pack(begins[x]),
-             b"".join(h[x].tobytes() for h in hashes) if hashes else None)
-            for b, x in zip(some, np.split(at, first[1:]))]
-    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
-                                     names=["bucket", "n", "order", "key", "begins", "hashes"])
-
-
-def cuts(order: np.ndarray, key: np.ndarray, begins: np.ndarray) -> pa.Table:
-    """One row for each document among the entries, with its positions."""
-    by = np.lexsort((key, order))
-    order, key, begins = order[by], key[by], begins[by].astype(np.int32)
-    new = np.ones(len(by), bool)
-    new[1:] = (order[1:] != order[:-1]) | (key[1:] != key[:-1])
-    first = np.flatnonzero(new)
-    return pa.table({"order": order[first], "key": key[first], "begins": pa.array(
-        [x.tobytes() for x in np.split(begins, first[1:])] if len(first) else [], pa.binary())})
-
-
-def covered(length: int, begins: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``length`` places lie in a unit of ``size`` places at one of ``begins``."""
-    steps = np.zeros(length + 1, np.int32)
-    np.add.at(steps, begins, 1)
-    np.add.at(steps, begins + size, -1)
-    return np.cumsum(steps[:-1]) > 0
-
-
 def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             window: int = 13) -> DataFrame:
     """Per row: doc_id, n_words, n_removed, kept_sha256 and ``kept``, the remaining words.
@@ -121,7 +74,7 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
     with equal ids do not remove each other's words; rows without an id count as last.
     """
     def digest(text, begins):
-        words = text.to_pybytes().split()
+        words = text.split()
         cut = covered(len(words), begins, window)
         kept = b" ".join(words[i] for i in np.flatnonzero(~cut)) if cut.any() else b" ".join(words)
         return len(words), int(cut.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()
