@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventide.llm.arrays import expand, pack, squeeze
+from eventide.llm.arrays import expand, pack, squeeze, unpack
 
 NO_ID = np.iinfo(np.int64).max
 """Documents without an id stand last: they lose what others say and remove nothing."""
@@ -58,15 +58,28 @@ def packed(which: np.ndarray, bucket: np.ndarray, order, key, begins, content=No
                                      names=["bucket", "n", "order", "key", "begins", "content"])
 
 
-def cuts(order: np.ndarray, key: np.ndarray, begins: np.ndarray) -> pa.Table:
-    """One row for each document among the entries, with its positions."""
-    by = np.lexsort((key, order))
-    order, key, begins = order[by], key[by], begins[by].astype(np.int32)
-    new = np.ones(len(by), bool)
-    new[1:] = (order[1:] != order[:-1]) | (key[1:] != key[:-1])
-    first = np.flatnonzero(new)
-    return pa.table({"order": order[first], "key": key[first], "begins": pa.array(
-        [x.tobytes() for x in np.split(begins, first[1:])] if len(first) else [], pa.binary())})
+def shard(key: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket that gathers a document's cuts."""
+    return key.view(np.uint64) % np.uint64(buckets)
+
+
+def by_document(entries: DataFrame) -> DataFrame:
+    """(order, key, begins) with one row for each document, from packed entries sharded by key."""
+    def gather(table):
+        columns = [[], [], []]
+        for n, *packs in zip(*(table.column(c).to_pylist() for c in table.column_names[1:5])):
+            for held, x in zip(columns, packs):
+                held.append(unpack(x, n))
+        order, key, begins = (np.concatenate(c) for c in columns)
+        by = np.lexsort((key, order))
+        order, key, begins = order[by], key[by], begins[by].astype(np.int32)
+        new = np.ones(len(by), bool)
+        new[1:] = (order[1:] != order[:-1]) | (key[1:] != key[:-1])
+        first = np.flatnonzero(new)
+        return pa.table({"order": order[first], "key": key[first], "begins": pa.array(
+            [x.tobytes() for x in np.split(begins, first[1:])], pa.binary())})
+
+    return entries.groupBy("bucket").applyInArrow(gather, "order long, key long, begins binary")
 
 
 def covered(length: int, begins: np.ndarray, size: int) -> np.ndarray:
@@ -87,8 +100,7 @@ def _compress(batches):
 def apply_cuts(texts: DataFrame, begins: DataFrame, digest, schema: str) -> DataFrame:
     """Each row of ``texts`` once, with ``digest(text as bytes, begins)`` of the units to cut.
 
-    ``begins`` has (order, key, begins) with packed 32-bit positions, in any number of
-    rows for a document. ``digest`` returns the values for ``schema``. Texts travel to
+    ``begins`` has (order, key, begins), as ``by_document`` gives it. ``digest`` returns the values for ``schema``. Texts travel to
     their positions compressed.
     """
     fields = StructType.fromDDL(schema)
@@ -97,13 +109,12 @@ def apply_cuts(texts: DataFrame, begins: DataFrame, digest, schema: str) -> Data
     def run(batches):
         for batch in batches:
             rows = []
-            for order, text, parts in zip(*(batch.column(c) for c in ("order", "text", "begins"))):
-                at = np.frombuffer(b"".join(parts.as_py() or ()), np.int32)
+            for order, text, begins in zip(*(batch.column(c) for c in ("order", "text", "begins"))):
+                at = np.frombuffer(begins.as_py() or b"", np.int32)
                 rows.append((order.as_py(), *digest(expand(text.as_py()), at)))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
 
-    merged = begins.groupBy("order", "key").agg(F.collect_list("begins").alias("begins"))
     return (texts.mapInArrow(_compress, "order long, key long, text binary")
-            .join(merged, ["order", "key"], "left").select("order", "text", "begins")
+            .join(begins, ["order", "key"], "left").select("order", "text", "begins")
             .mapInArrow(run, "order long, " + schema)
             .select(F.when(F.col("order") != int(NO_ID), F.col("order")).alias("doc_id"), *fields.names))

@@ -1,16 +1,16 @@
 """Near-duplicate documents: a Jaccard join of shingle sets with adaptive prefixes.
 
-All sets are sorted in one global order, shingles that occur in a single set first.
+All sets are sorted in one global order, by estimated frequency, rare shingles first.
 Two sets that are similar enough share at least m shingles among the first of each,
 if m more are looked at than a single match would need. Each document chooses its m
 by estimated cost: a longer prefix brings more postings, but candidates must then
-match m times before their sets are compared. Shingles that occur only once, by a
+match m times (more, if their sizes ask for it) before their sets are compared. Shingles that occur only once, by a
 count-min sketch, take their place in a prefix but need not be sent.
 
 Equal sets are one node. Groups of many near copies are joined in two steps: every
-set is first compared with one other that it shares most with, and the full join then
-looks only for links between sets that are not yet connected. So a group of n near
-copies costs about n comparisons, not n squared, and no link is lost.
+set is first compared with a few centers that it shares much with, and the full join
+then looks only for links between sets that are not yet connected. So a group of n
+near copies costs about n comparisons, not n squared, and no link is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ from eventide.session import scratch_dir
 
 MOST_MATCHES = 4
 BYTES_PER_WORD = 7
+CENTERS = 8
+"""Sets that the members of a large group are first compared with: those with the fewest
+shingles of their own, from which the others may have been edited."""
+COUNT_BITS = 24
+"""Cells in a row of estimated frequencies at most, as a power of two."""
 COMPARISON = 0.2
 """Cost of comparing two sets for each of their shingles, in postings read."""
 
@@ -52,13 +57,15 @@ class ShingleSets:
         total = np.append(np.uint64(0), np.cumsum(mix(self.shingles)))
         self.id = mix(total[self.edges[1:]] - total[self.edges[:-1]] + self.size.astype(np.uint64)).view(np.int64)
 
-    def prefixes(self, repeated: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(at, level, most) of the repeated shingles in the longest prefixes.
+    def prefixes(self, repeated: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+        """(at, level, count, most) of the repeated shingles in the longest prefixes.
 
-        ``level`` is the least number of matches whose prefix reaches the shingle, and
-        ``most`` for each text the greatest number that it can ask for.
+        Shingles stand in the order of ``counts``, those of ``repeated``, then of their
+        fingerprints. ``level`` is the least number of matches whose prefix reaches the
+        shingle, and ``most`` for each text the greatest number that it can ask for.
         """
-        at = np.flatnonzero(repeated)
+        by = np.lexsort((self.shingles[repeated], counts, self.doc[repeated]))
+        at, counts = repeated[by], counts[by]
         doc = self.doc[at]
         count = np.bincount(doc, minlength=len(self.size))
         place = np.arange(len(at)) - (np.cumsum(count) - count)[doc] + (self.size - count)[doc]
@@ -66,7 +73,7 @@ class ShingleSets:
         level = np.maximum(place - (self.size - overlap)[doc], 0) + 1
         most = np.minimum(MOST_MATCHES, overlap)
         keep = level <= most[doc]
-        return at[keep], level[keep], most
+        return at[keep], level[keep], counts[keep], most
 
 
 def _first_of_each(ids: np.ndarray) -> np.ndarray:
@@ -76,7 +83,9 @@ def _first_of_each(ids: np.ndarray) -> np.ndarray:
 
 
 def _read_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, set_id, n_shingles, matches, shingles, tokens, levels), stored.
+    """(doc_id, set_id, n_shingles, matches, shareable, shingles, tokens, levels), stored.
+
+    ``shareable`` is how many of the set's shingles other sets may have.
 
     The last three are null for sets that share too little to have a partner.
     """
@@ -88,19 +97,21 @@ def _read_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     repeats = find_repeats(docs.select("text"), distinct_shingles, expected)
 
-    def prefix_shingles(part):
+    def repeated_shingles(part):
         sets = ShingleSets(part.column(0), size)
-        at = sets.prefixes(repeats.value.maybe(sets.shingles), percent)[0]
-        return sets.shingles[at[_first_of_each(sets.id)[sets.doc[at]]]]
+        shingles = sets.shingles[_first_of_each(sets.id)[sets.doc]]
+        return shingles[repeats.value.maybe(shingles)]
 
-    counts = find_repeats(docs.select("text"), prefix_shingles, expected // 8, Counts)
+    counts = find_repeats(docs.select("text"), repeated_shingles, expected // 4, Counts, COUNT_BITS)
 
     def choose(batches):
         for part in pieces(batches):
             sets = ShingleSets(part.column(0), size)
-            at, level, most = sets.prefixes(repeats.value.maybe(sets.shingles), percent)
+            repeated = np.flatnonzero(repeats.value.maybe(sets.shingles))
+            frequency = counts.value.least(sets.shingles[repeated])
+            at, level, frequency, most = sets.prefixes(repeated, frequency, percent)
             doc, n = sets.doc[at], len(sets.size)
-            partners = np.maximum(counts.value.least(sets.shingles[at]).astype(float) - 1, 0)
+            partners = np.maximum(frequency.astype(float) - 1, 0)
             postings = np.cumsum(np.bincount(doc * MOST_MATCHES + level - 1, partners, n * MOST_MATCHES).reshape(n, -1), axis=1)
             options = np.arange(1, MOST_MATCHES + 1)
             cost = postings * (1 + COMPARISON * sets.size[:, None] / options)
@@ -114,13 +125,14 @@ def _read_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 [values[a:b] if s else None for a, b, s in zip(edges[:-1], edges[1:], sends)], kind)
             yield pa.RecordBatch.from_arrays([
                 part.column(1), pa.array(sets.id), pa.array(sets.size, pa.int64()), pa.array(matches, pa.int32()),
+                pa.array(np.bincount(sets.doc[repeated], minlength=n), pa.int64()),
                 pa.array([sets.shingles[a:b].tobytes() if s else None for a, b, s in zip(
                     sets.edges[:-1], sets.edges[1:], sends)], pa.binary()),
                 cut(tokens, edges, pa.list_(pa.int64())), cut(level, edges, pa.list_(pa.int32()))],
-                names=["doc_id", "set_id", "n_shingles", "matches", "shingles", "tokens", "levels"])
+                names=["doc_id", "set_id", "n_shingles", "matches", "shareable", "shingles", "tokens", "levels"])
 
-    schema = ("doc_id long, set_id long, n_shingles long, matches int, shingles binary, "
-              "tokens array<long>, levels array<int>")
+    schema = ("doc_id long, set_id long, n_shingles long, matches int, shareable long, "
+              "shingles binary, tokens array<long>, levels array<int>")
     path = scratch_dir(docs.sparkSession, "shingles")
     docs.select("text", "doc_id").mapInArrow(choose, schema).write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
@@ -156,17 +168,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.col(doc_id).cast("long").alias("doc_id"))
     rows = _read_sets(docs, size, percent)
     sets = (rows.where("tokens is not null").groupBy("set_id")
-            .agg(F.first(F.struct("n_shingles", "matches", "shingles", "tokens", "levels")).alias("s"))
+            .agg(F.first(F.struct("n_shingles", "matches", "shareable", "shingles", "tokens", "levels")).alias("s"))
             .select("set_id", "s.*"))
     path = scratch_dir(docs.sparkSession, "sets")
     sets.write.parquet(path)
     sets = docs.sparkSession.read.schema(sets.schema).parquet(path)
-    postings = (sets.select("set_id", "n_shingles", "matches", F.explode(F.arrays_zip("tokens", "levels")).alias("t"))
-                .select("set_id", "n_shingles", "matches", F.col("t.tokens").alias("token"), F.col("t.levels").alias("level")))
-
-    centers = (postings.groupBy("token").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    shared = postings.join(centers, "token").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").count()
-    nearest = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    kept = ["set_id", "n_shingles", "matches", "shareable"]
+    postings = (sets.select(*kept, F.explode(F.arrays_zip("tokens", "levels")).alias("t"))
+                .select(*kept, F.col("t.tokens").alias("token"), F.col("t.levels").alias("level")))
+
+    typical = F.col("shareable") / F.col("n_shingles")
+    draws = [F.max_by("set_id", typical + (F.pmod("set_id", F.lit(CENTERS)) == k).cast("int")) for k in range(CENTERS)]
+    several = F.when(F.count("*") > CENTERS, F.array(*draws)).otherwise(F.array(draws[0]))
+    centers = (postings.groupBy("token").agg(several.alias("b"), F.count("*").alias("n")).where("n > 1")
+               .select("token", F.posexplode("b").alias("draw", "b")))
+    shared = (postings.join(centers, "token").where("set_id != b")
+              .groupBy(F.col("set_id").alias("a"), "draw", "b").count())
+    nearest = (shared.groupBy("a", "draw").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = _similar(nearest, sets, percent)
     path = scratch_dir(docs.sparkSession, "links")
     links.write.parquet(path)
@@ -179,12 +198,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    .where("x != y").select("token"))
     grouped = grouped.join(open_tokens, "token", "left_semi")
     x, y = grouped.alias("x"), grouped.alias("y")
-    matches = F.least("x.matches", "y.matches")
+    least = lambda c: F.least(f"x.{c}", f"y.{c}")
+    greatest = lambda c: F.greatest(f"x.{c}", f"y.{c}")
+    union_and_common = F.col("x.n_shingles") + F.col("y.n_shingles")
+    overlap = F.ceil(percent * union_and_common / (100 + percent))
+    rest = F.ceil(percent * greatest("n_shingles") / 100) - least("matches")
     pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component"))
-                    & (F.greatest("x.level", "y.level") <= matches)
-                    & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")))
+                    & (greatest("level") <= least("matches")) & (least("shareable") >= overlap))
              .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-             .agg(F.count("*").alias("n"), F.first(matches).alias("matches")).where("n >= matches").select("a", "b"))
+             .agg(F.count("*").alias("n"), F.first(F.greatest(least("matches"), overlap - rest)).alias("needed"))
+             .where("n >= needed").select("a", "b"))
     groups = connected_components(links.union(_similar(pairs, sets, percent)))
 
     member = rows.select("doc_id", "n_shingles", "set_id").join(

@@ -52,15 +52,16 @@ def count_bytes(df: DataFrame, text: str) -> int:
     return df.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
-def find_repeats(df: DataFrame, fingerprints, expected: int, kind: type = Repeats):
+def find_repeats(df: DataFrame, fingerprints, expected: int, kind: type = Repeats,
+                 most_bits: int = MAX_BITS):
     """Broadcast sketch of the fingerprints that ``fingerprints(batch)`` gives for pieces of ``df``.
 
     The first column of ``df`` must be its text. ``expected`` is about how many
     fingerprints there will be. The sketch has two cells for each of them, up to
-    ``MAX_BITS``; beyond that it reports more that are not repeated, but never loses
+    2 ** ``most_bits`` in a row; beyond that it reports more that are not repeated, but never loses
     a repeated one.
     """
-    bits = min(MAX_BITS if kind is Repeats else MAX_BITS - 3, max(16, int(2 * expected).bit_length()))
+    bits = min(most_bits, max(16, int(2 * expected).bit_length()))
     share = 2**bits // PARTS
 
     def count(batches):

@@ -28,12 +28,16 @@ from pyspark.sql import DataFrame
 from eventide.llm.arrays import (
     byte_windows, expand, mix, pieces, ranges, span_hashes, squeeze, text_bytes, unpack,
 )
-from eventide.llm.coverage import PACKED, apply_cuts, covered, cuts, earlier, keyed_texts, packed
+from eventide.llm.coverage import (
+    PACKED, apply_cuts, by_document, covered, earlier, keyed_texts, packed, shard,
+)
 from eventide.llm.repeats import count_bytes, find_repeats
 
 GRAM = 16
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 """Corpus bytes for each group; it holds only the surroundings of their repeated anchors."""
+PIECE_BYTES = 1 << 20
+"""Text bytes whose strings are handled at once; each takes about a hundred bytes of memory."""
 ABSENT = 255
 """Marks places before or after a text's part; it never occurs in UTF-8."""
 
@@ -88,7 +92,7 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     repeats = find_repeats(texts.select("text"), fingerprints, size * 2 // (before + 2))
 
     def candidates(batches):
-        for part in pieces(batches):
+        for part in pieces(batches, size=PIECE_BYTES):
             found = Anchored(part.column(0), length)
             order, key = (part.column(c).to_numpy() for c in (1, 2))
             gram = found.grams[found.anchor]
@@ -100,7 +104,7 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
             at = np.flatnonzero(known)
             all_begins = ranges(begin[at], strings[at])
             owner = np.repeat(doc[at], strings[at])
-            yield packed(np.ones(len(owner), bool), key[owner].view(np.uint64) % np.uint64(buckets),
+            yield packed(np.ones(len(owner), bool), shard(key[owner], buckets),
                          order[owner], key[owner], all_begins - found.edges[owner])
 
             def content(x):
@@ -126,10 +130,10 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         found = [known]
         if len(new[0]):
             found += _columnwise(*new, before, length)
-        return cuts(*(np.concatenate(c) for c in zip(*found)))
+        order, key, begins = (np.concatenate(c) for c in zip(*found))
+        return pa.Table.from_batches([packed(np.ones(len(key), bool), shard(key, buckets), order, key, begins)])
 
-    return (texts.mapInArrow(candidates, PACKED).groupBy("bucket")
-            .applyInArrow(compare, "order long, key long, begins binary"))
+    return by_document(texts.mapInArrow(candidates, PACKED).groupBy("bucket").applyInArrow(compare, PACKED))
 
 
 def _columnwise(order, key, begins, strings, left, text, before: int, length: int) -> Iterator[list]:

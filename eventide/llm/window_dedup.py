@@ -12,14 +12,17 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventide.llm.arrays import SPACED, Words, pieces, unpack
-from eventide.llm.coverage import PACKED, apply_cuts, covered, cuts, earlier, keyed_texts, packed
+from eventide.llm.coverage import (
+    PACKED, apply_cuts, by_document, covered, earlier, keyed_texts, packed, shard,
+)
 from eventide.llm.repeats import count_bytes, find_repeats
 
 BYTES_PER_WORD = 7
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 """Corpus bytes for each exact group; it holds only those of their windows that repeat."""
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -44,7 +47,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             doc = np.searchsorted(words.ends, begin, "right")
             begin = begin - words.starts[doc]
             known = earlier([low, high], order[doc])
-            yield packed(known, key[doc].view(np.uint64) % np.uint64(buckets), order[doc], key[doc], begin)
+            yield packed(known, shard(key[doc], buckets), order[doc], key[doc], begin)
             yield packed(~known, high % np.uint64(buckets), order[doc], key[doc], begin,
                          lambda x: low[x].tobytes() + (high[x] >> np.uint64(32)).astype(np.uint32).tobytes())
 
@@ -58,10 +61,10 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                 held.append(column)
         known, new = ([np.concatenate(c) if c else np.zeros(0, np.int64) for c in e] for e in entries)
         found = earlier(new[3:], new[0])
-        return cuts(*(np.concatenate([k, c[found]]) for k, c in zip(known, new)))
+        order, key, begins = (np.concatenate([k, c[found]]) for k, c in zip(known, new))
+        return pa.Table.from_batches([packed(np.ones(len(key), bool), shard(key, buckets), order, key, begins)])
 
-    return (texts.mapInArrow(candidates, PACKED).groupBy("bucket")
-            .applyInArrow(compare, "order long, key long, begins binary"))
+    return by_document(texts.mapInArrow(candidates, PACKED).groupBy("bucket").applyInArrow(compare, PACKED))
 
 
 def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
