@@ -23,10 +23,10 @@ NO_ID = np.iinfo(np.int64).max
 PACKED = "bucket int, n int, order binary, key binary, begins binary, content binary"
 
 
-def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(text, order, key): a null text is empty, and equal rows share their key."""
+def keyed_texts(docs: DataFrame, doc_id: str, text: str, *more) -> DataFrame:
+    """(text, order, key) and ``more``: a null text is empty, and equal rows share their key."""
     text, order = F.coalesce(F.col(text).cast("string"), F.lit("")), F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
-    return docs.select(text.alias("text"), order.alias("order"), F.xxhash64(order, text).alias("key"))
+    return docs.select(text.alias("text"), order.alias("order"), F.xxhash64(order, text).alias("key"), *more)
 
 
 def earlier(hashes: list[np.ndarray], order: np.ndarray) -> np.ndarray:

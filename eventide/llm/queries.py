@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import contamination, jaccard_join, language_centroids, substring_dedup, window_dedup
+from eventide.llm import (
+    contamination, fertility, jaccard_join, language_centroids, maxent_lm, page_blocks,
+    passage_quality, piece_encoding, substring_dedup, window_dedup,
+)
 from eventide.sources.tables import read_table
 
 
@@ -32,3 +35,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece token ids, and whether they decode to its text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_encoding.encode_texts(docs, piece_encoding.read_vocabulary()).drop("text")
+
+
+def tokeniser_fertility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality rules by how well a public vocabulary fits each document."""
+    return fertility.quality_rules(read_table(spark, tables_dir, "documents"), piece_encoding.read_vocabulary())
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from the labelled ones."""
+    return passage_quality.quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_blocks.main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a unigram and a maximum-entropy model of the corpus."""
+    return maxent_lm.score_texts(read_table(spark, tables_dir, "documents"))

@@ -161,7 +161,8 @@ def _columnwise(order, key, begins, strings, left, text, before: int, length: in
 
 def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             length: int = 50) -> DataFrame:
-    """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and ``kept``, the remaining bytes.
+    """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining
+    bytes) and ``kept``, their whole characters.
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also
     begins in a document with a smaller id, judged on the texts as given. ``n_spans``
@@ -172,8 +173,8 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
         cut = covered(len(text), begins, length) if len(begins) else np.zeros(len(text), bool)
         kept = np.frombuffer(text, np.uint8)[~cut].tobytes() if len(begins) else text
         spans = int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum())
-        return len(text), int(cut.sum()), spans, hashlib.sha256(kept).hexdigest(), kept
+        return len(text), int(cut.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")
 
     texts = keyed_texts(docs, doc_id, text)
     return apply_cuts(texts, repeated_strings(texts, length), digest,
-                      "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+                      "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
