@@ -34,7 +34,7 @@ from eventide.llm.coverage import (
 from eventide.llm.repeats import count_bytes, find_repeats
 
 GRAM = 16
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 8 << 20
 """Corpus bytes for each group; it holds only the surroundings of their repeated anchors."""
 PIECE_BYTES = 1 << 20
 """Text bytes whose strings are handled at once; each takes about a hundred bytes of memory."""
@@ -131,6 +131,8 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         if len(new[0]):
             found += _columnwise(*new, before, length)
         order, key, begins = (np.concatenate(c) for c in zip(*found))
+        by = np.lexsort((begins, key, order))
+        order, key, begins = order[by], key[by], begins[by]
         return pa.Table.from_batches([packed(np.ones(len(key), bool), shard(key, buckets), order, key, begins)])
 
     return by_document(texts.mapInArrow(candidates, PACKED).groupBy("bucket").applyInArrow(compare, PACKED))
