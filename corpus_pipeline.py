@@ -17,25 +17,32 @@ from eventide.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
-    found = language_centroids.identify(docs, language_centroids.fit(docs))
-    return found.where(~F.col("rejected")).select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("document"))
+    found = language_centroids.identify(whole, language_centroids.fit(docs))
+    return found.where(~F.col("rejected")).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
+    """One document of each group of near copies: the one with the least id.
+
+    Of rows with equal ids one stays, and rows without an id go.
+    """
     groups = jaccard_join.near_duplicates(docs)
     kept = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the strings of earlier ones; those of which nothing is left go."""
-    kept = substring_dedup.remove_repeated_strings(docs).select(
-        "doc_id", F.col("kept").alias("left"), "n_removed")
-    text = F.col("left")
-    return (docs.drop("text", "n_chars").join(kept, "doc_id")
-            .where((F.length(F.trim(text)) > 0) | (F.col("n_removed") == 0))
-            .withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns))
+    """Documents without the strings of earlier ones; those of which nothing is left go.
+
+    Ids must be unique, as the stage before leaves them.
+    """
+    kept = substring_dedup.remove_repeated_strings(docs).select("doc_id", "kept", "n_removed")
+    text = F.when(F.col("n_removed") == 0, F.col("document.text")).otherwise(F.col("kept"))
+    document = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return (docs.select("doc_id", F.struct("*").alias("document")).join(kept, "doc_id")
+            .where((F.length(F.trim("kept")) > 0) | (F.col("n_removed") == 0))
+            .select(document.alias("document")).select("document.*"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
