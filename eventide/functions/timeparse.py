@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # fraction and optional offset ('Z', '+hh:mm' or '+hhmm').
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 )
 INTEGER_TEXT_PATTERN = r"^-?[0-9]{1,18}$"
 
@@ -39,7 +39,7 @@ def iso_text_to_timestamp(text: Column) -> Column:
 
 def epoch_to_timestamp(number: Column) -> Column:
     """Epoch seconds, or milliseconds beyond 2e10 in absolute value; out of range is null."""
-    is_ms = F.abs(number) > F.lit(MILLIS_THRESHOLD)
+    is_ms = ~number.between(-MILLIS_THRESHOLD, MILLIS_THRESHOLD)
     return (F.when(is_ms & number.between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis(number))
              .when(~is_ms, F.timestamp_seconds(number)))
 

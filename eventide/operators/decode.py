@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.strict_json import parse_json, with_columns_once
 from eventide.functions.timeparse import decoded_event_time
 from eventide.schemas import EVENT_FIELDS
 
@@ -22,16 +23,9 @@ _VALUE_SCHEMA = ("event_id string, event_type string, user_id string, source str
 def decode(records: DataFrame, keep: list[str] | None = None, value_col: str = "value") -> DataFrame:
     """``keep`` columns (default: log position) plus the six event fields."""
     keep = keep if keep is not None else ["kafka_partition", "offset"]
-    d = F.from_json(F.col(value_col).cast("string"), _VALUE_SCHEMA)
-    return (records
-            .select(*keep, d.alias("_d"))
-            .select(*keep,
-                    F.col("_d.event_id").alias("event_id"),
-                    F.col("_d.event_type").alias("event_type"),
-                    F.col("_d.user_id").alias("user_id"),
-                    F.col("_d.source").alias("source"),
-                    decoded_event_time(F.col("_d.event_time")).alias("event_time"),
-                    F.col("_d.metadata").alias("metadata")))
+    parsed = records.select(*keep, parse_json(F.col(value_col).cast("string"), _VALUE_SCHEMA).alias("_d"))
+    fields = {f: F.col("_d")[f] for f in EVENT_FIELDS} | {"event_time": decoded_event_time(F.col("_d.event_time"))}
+    return with_columns_once(parsed, fields).select(*keep, *EVENT_FIELDS)
 
 
 def malformed(records: DataFrame) -> DataFrame:

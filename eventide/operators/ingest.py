@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.strict_json import parse_json, with_columns_once
 from eventide.functions.timeparse import ingest_event_time, variant_type
 
 ACK_MESSAGE = "Event ingested successfully"
@@ -21,7 +22,7 @@ ACK_MESSAGE = "Event ingested successfully"
 CHECK_ORDER = ["body", "user_id", "event_type", "source", "event_time", "event_id", "metadata"]
 
 _BODY_SCHEMA = ("event_id variant, user_id variant, event_type variant, source variant, "
-                "event_time variant, metadata variant, _corrupt string")
+                "event_time variant, metadata variant")
 
 
 def _required_string(v: Column, name: str) -> Column:
@@ -40,10 +41,9 @@ def validate(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     ``event_id`` null when absent, null or empty. Input columns are kept.
     """
     body = F.col(body_col)
-    parsed = payloads.withColumn("_p", F.from_json(body, _BODY_SCHEMA,
-                                                   {"columnNameOfCorruptRecord": "_corrupt"}))
+    parsed = payloads.withColumn("_p", parse_json(body, _BODY_SCHEMA))
     p = F.col("_p")
-    is_object = p.isNotNull() & p["_corrupt"].isNull() & body.rlike(r"\}\s*$")
+    is_object = p.isNotNull()
     event_time = ingest_event_time(p["event_time"])
     time_kind = variant_type(p["event_time"])
     id_kind = variant_type(p["event_id"])
@@ -76,17 +76,11 @@ def validate(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     supplied_id = text(p["event_id"])
     metadata = F.when(p["metadata"].isNull(), F.create_map().cast("map<string,string>")).otherwise(
         F.try_variant_get(p["metadata"], "$", "map<string,string>"))
-    return (parsed
-            .withColumn("reason", reason)
-            .withColumn("reject_field", field)
-            .withColumn("accepted", F.col("reason").isNull())
-            .withColumn("event_id", F.when(supplied_id != "", supplied_id))
-            .withColumn("user_id", text(p["user_id"]))
-            .withColumn("event_type", text(p["event_type"]))
-            .withColumn("source", text(p["source"]))
-            .withColumn("event_time", event_time)
-            .withColumn("metadata", metadata)
-            .drop("_p"))
+    return with_columns_once(parsed, {
+        "reason": reason, "reject_field": field, "accepted": reason.isNull(),
+        "event_id": F.when(supplied_id != "", supplied_id), "user_id": text(p["user_id"]),
+        "event_type": text(p["event_type"]), "source": text(p["source"]),
+        "event_time": event_time, "metadata": metadata}).drop("_p")
 
 
 EVENT_COLUMNS = ["event_id", "user_id", "event_type", "source", "event_time", "metadata"]

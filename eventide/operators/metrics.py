@@ -106,10 +106,8 @@ def activity_hourly(latest: DataFrame) -> DataFrame:
 
 def event_count(index: DataFrame, cap: int | None = DEFAULT_COUNT_CAP) -> DataFrame:
     """Number of documents, at most ``cap`` (None lifts the cap). Always one row."""
-    rows = index.select(F.lit(1).alias("one"))
-    if cap is not None:
-        rows = rows.limit(cap)
-    return rows.agg(F.count(F.lit(1)).alias("events"))
+    events = F.count(F.lit(1))
+    return index.agg((events if cap is None else F.least(events, F.lit(cap).cast("long"))).alias("events"))
 
 
 def event_count_weighted(latest: DataFrame) -> DataFrame:

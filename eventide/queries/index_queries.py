@@ -268,5 +268,5 @@ FROM silver_counts WHERE "window" IS NOT NULL GROUP BY 1, 2
 
 def lake_freshness_event_time(spark, tables_dir, now=None, limit_minutes: float = lake.DEFAULT_LIMIT_MINUTES):
     """Event-time freshness of silver; ``now`` defaults to the moment the check runs."""
-    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    now = now or datetime.now(timezone.utc)
     return lake.event_time_freshness(_silver(spark, tables_dir), now, limit_minutes)

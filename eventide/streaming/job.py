@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.operators.decode import decode, with_event_date
 from eventide.operators.windows import WATERMARK_DELAY, flatten_window, minute_counts
 from eventide.plans import index_store
-from eventide.schemas import EVENT_FIELDS
+from eventide.schemas import BRONZE, EVENT_FIELDS, SILVER
 from eventide.streaming.replay import record_stream, table_stream
 
 SINKS = ("bronze", "silver", "index")
@@ -95,6 +95,9 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
                     raise q.exception()
             active = [q for q in queries if q.isActive]
             if not active:
+                for q in queries:
+                    if q.exception() is not None:
+                        raise q.exception()
                 return
             active[0].awaitTermination(poll_seconds)
     except Exception:
@@ -104,27 +107,22 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
         raise
 
 
-RECORDS_PER_STATE_PARTITION = 100_000
+STATE_PARTITIONS = 4
+"""Shuffle partitions of stateful operators unless a job sets its own number.
 
-
-def state_partitions(spark: SparkSession, records_per_batch: float) -> int:
-    """Shuffle partitions for stateful operators sized to the micro-batch volume.
-
-    A streaming checkpoint fixes the number at the first start, so it is
-    chosen from the expected records per micro-batch: one partition per
-    100,000 records, at most the session's ``spark.sql.shuffle.partitions``.
-    """
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-int(records_per_batch) // RECORDS_PER_STATE_PARTITION)))
+A streaming checkpoint fixes the number at the first start, so it must suit the
+stream's later volume and never follows from the first input. A cluster job sets
+about one for each of its cores.
+"""
 
 
 @contextmanager
-def stream_settings(spark: SparkSession, partitions: int | None = None,
+def stream_settings(spark: SparkSession, partitions: int = STATE_PARTITIONS,
                     no_data_batches: bool = True) -> Iterator[None]:
     """Session settings for queries started inside the block; restored afterwards.
 
     A query keeps the settings it started with. ``partitions`` sets the
-    stateful operators' partitions at a first start (see ``state_partitions``;
+    stateful operators' partitions at a first start (see ``STATE_PARTITIONS``;
     a restart keeps those of its checkpoint). RocksDB state is used unless the
     session chose a state store.
     """
@@ -150,7 +148,7 @@ def stream_settings(spark: SparkSession, partitions: int | None = None,
 def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
         sinks: Sequence[str] = SINKS, hourly: Sequence[str] = ("index",),
         no_data_batches: bool = True, table_path: str | None = None,
-        partitions: int | None = None) -> None:
+        partitions: int = STATE_PARTITIONS) -> None:
     """Run the chosen sinks over everything staged so far and wait for them.
 
     Sinks named in ``hourly`` read one append hour per micro-batch from the
@@ -173,12 +171,12 @@ def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
 
 
 def read_bronze(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    return spark.read.parquet(paths.table("bronze")).select(*EVENT_FIELDS, "date")
+    return spark.read.schema(BRONZE).parquet(paths.table("bronze")).select(*EVENT_FIELDS, "date")
 
 
 def read_silver(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """Silver rows in flat form: window_start, window_end, event_type, event_count, date."""
-    return spark.read.parquet(paths.table("silver")).select(
+    return spark.read.schema(SILVER).parquet(paths.table("silver")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "event_type", "event_count", "date")
 

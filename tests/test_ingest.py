@@ -140,3 +140,24 @@ def test_reject_summary_sums_to_input(spark, mid_dir):
     assert total == payloads.count()
     fields = {r[0] for r in summary.select("field").distinct().collect()}
     assert fields <= {"accepted", *ingest.CHECK_ORDER}
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    """Bodies made up for the test: what must not pass as JSON, and times that must be read."""
+    good = '{"user_id":"u","event_type":"t","source":"s","event_time":%s}'
+    time = '"2024-01-01T10:00:00Z"'
+    bodies = {
+        "plain": good % time, "minutes": good % '"2024-01-01T10:00"', "short offset": good % '"2024-01-01T12:00:00+02"',
+        "single quotes": (good % time).replace('"', "'"), "two objects": good % time + good % time,
+        "trailing text": good % time + " x}", "not a number": (good % time)[:-1] + ',"n":NaN}',
+        "least number": good % "-9223372036854775808", "cut": (good % time)[:-1], "array": "[1]", "none": None,
+    }
+    df = spark.createDataFrame(list(bodies.items()), "name string, body string")
+    accepted = {r["name"] for r in ingest.validate(df).collect() if r["accepted"]}
+    assert accepted == {"plain", "minutes", "short offset"}
+
+
+def test_filters_do_not_parse_again(spark):
+    df = spark.createDataFrame([("{}",)], "body string")
+    plan = ingest.normalize(ingest.validate(df), keep=["body"])._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("from_json" in line for line in plan.splitlines() if "Filter" in line)
