@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.decode import decode
@@ -14,24 +14,25 @@ QUANTILE_ACCURACY = 10000
 
 def partition_stats(records: DataFrame) -> DataFrame:
     """Per log partition: records, keys, offset and time range, share and the hottest key."""
-    total = records.select(F.count(F.lit(1))).scalar()
-    main = (records.groupBy("kafka_partition")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
-                 F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-                 F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_ts")))
-    per_key = (records.filter(F.col("key").isNotNull())
-               .groupBy("kafka_partition", "key").agg(F.count(F.lit(1)).alias("n")))
-    keys = (per_key.groupBy("kafka_partition")
-            .agg(F.count(F.lit(1)).alias("keys"),
-                 F.min_by("key", F.struct(-F.col("n"), F.col("key"))).alias("_top"),
-                 F.max("n").alias("top_key_records")))
-    return (main.join(keys, "kafka_partition", "left")
-            .select("kafka_partition", "records", "null_keys",
-                    F.coalesce("keys", F.lit(0)).alias("keys"),
-                    "min_offset", "max_offset", "first_ts", "last_ts",
-                    (F.col("records") / total).cast("double").alias("share"),
-                    F.decode("_top", "UTF-8").alias("top_key"), "top_key_records"))
+    per_key = (records.groupBy("kafka_partition", "key")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                    F.min("kafka_ts").alias("first"), F.max("kafka_ts").alias("last")))
+    keyed = F.col("key").isNotNull()
+    stats = (per_key.groupBy("kafka_partition")
+             .agg(F.sum("n").alias("records"),
+                  F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).alias("null_keys"),
+                  F.count("key").alias("keys"),
+                  F.min("lo").alias("min_offset"), F.max("hi").alias("max_offset"),
+                  F.min("first").alias("first_ts"), F.max("last").alias("last_ts"),
+                  F.min_by("key", F.when(keyed, F.struct(-F.col("n"), F.col("key")))).alias("_top"),
+                  F.max(F.when(keyed, F.col("n"))).alias("top_key_records")))
+    # One row per log partition is left, so one task can add them up.
+    total = F.sum("records").over(Window.partitionBy())
+    return stats.select("kafka_partition", "records", "null_keys", "keys",
+                        "min_offset", "max_offset", "first_ts", "last_ts",
+                        (F.col("records") / total).cast("double").alias("share"),
+                        F.decode("_top", "UTF-8").alias("top_key"), "top_key_records")
 
 
 # Record-log reports group decoded rows without filtering them first: a filter

@@ -1,10 +1,11 @@
 """A keyed table maintained by upserts, for update-mode streaming outputs.
 
-Rows are partitioned by a day derived from the key, so an upsert rewrites only
-the days its rows touch: current rows of those days are merged with the
-incoming rows into a staging folder (a table cannot be overwritten while it is
-read), then swapped in with dynamic partition overwrite. Per key the row with
-the greatest version wins, so applying the same rows twice changes nothing.
+Rows belong to a day derived from the key. An upsert merges its rows with the
+current ones of the days they touch and adds the result as a new version of
+those days, which readers see from its commit on (see ``plans.batch_table``).
+An upsert that is interrupted therefore changes nothing. Per key the row with
+the greatest version wins, so applying the same rows twice changes nothing
+either. Files of replaced versions stay until the deployment expires them.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from eventide.sources import fs
+from eventide.plans import batch_table
 
-DAY_COLUMN = "_day"
+# Stands for the day of keys that have none.
+NO_DAY = -(1 << 31)
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -25,25 +28,26 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return df.groupBy(*keys).agg(best.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def upsert(spark: SparkSession, updates: DataFrame, target: str, staging: str,
+def _versions(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    row = StructType([StructField(f.name, f.dataType) for f in schema])  # stored columns may all be null
+    stored = StructType([StructField("batch_id", LongType()), StructField("row", row)])
+    return batch_table.read_batches(spark, target, stored)
+
+
+def upsert(spark: SparkSession, updates: DataFrame, target: str,
            keys: Sequence[str], version: Sequence[str], day: Column) -> DataFrame:
     """Merge ``updates`` into the table at ``target``; ``day`` must be a function of the keys."""
-    columns = updates.columns
-    if updates.isEmpty():
-        return read(spark, target, columns) if fs.exists(spark, target) else updates
-    incoming = newest_per_key(updates, keys, version).withColumn(DAY_COLUMN, day)
-    if fs.exists(spark, target):
-        days = incoming.select(DAY_COLUMN).distinct()
-        current = spark.read.parquet(target).join(days, DAY_COLUMN, "left_semi").select(*columns)
-        merged = newest_per_key(current.unionByName(incoming.select(*columns)), keys, version)
-        merged.withColumn(DAY_COLUMN, day).write.mode("errorifexists").partitionBy(DAY_COLUMN).parquet(staging)
-        source = spark.read.schema(merged.withColumn(DAY_COLUMN, day).schema).parquet(staging)
-    else:
-        source = incoming
-    (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY_COLUMN).parquet(target))
-    return read(spark, target, columns)
-
-
-def read(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+    number = F.coalesce(F.unix_date(day), F.lit(NO_DAY)).cast("long").alias("batch_id")
+    incoming = newest_per_key(updates, keys, version).persist()
+    days = [r[0] for r in incoming.select(number).distinct().collect()]
+    if days:
+        current = _versions(spark, target, updates.schema).filter(F.col("batch_id").isin(days)).select("row.*")
+        merged = newest_per_key(current.unionByName(incoming), keys, version)
+        batch_table.append_batches(merged.select(number, F.struct("*").alias("row")), target, days, ["batch_id"])
+    incoming.unpersist()
+    return read(spark, target, updates.schema)
+
+
+def read(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The current rows, with the columns of ``schema``."""
+    return _versions(spark, target, schema).select("row.*")

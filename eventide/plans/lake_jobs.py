@@ -7,11 +7,10 @@ partitions are discovered from the folders, so SQL sees every partition.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from eventide.operators.windows import window_counts
 from eventide.sources import fs
@@ -54,8 +53,8 @@ def _spec_literal(spec: str) -> str:
 def compact(spark: SparkSession, table: str, new_root: str, max_files: int = 4) -> DataFrame:
     """Rewrite a registered date-partitioned table into at most ``max_files`` files per partition.
 
-    Rows are spread over ``max_files`` salts by a hash of their content, so a
-    hot date is still written by several tasks. The new files go to
+    Rows are spread over ``max_files`` salts by their file and position in it,
+    so a hot date is written by several tasks, also if its rows are equal. The new files go to
     ``new_root``; each partition is then switched to its new folder with one
     catalog update, so a reader sees either the old or the new files of a
     partition, never both. Old folders are left for the caller to expire.
@@ -63,13 +62,11 @@ def compact(spark: SparkSession, table: str, new_root: str, max_files: int = 4)
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
     df = spark.table(table)
-    hashable = [c for c in df.columns
-                if c != PARTITION_COLUMN and not isinstance(df.schema[c].dataType, MapType)]
-    salt = F.pmod(F.xxhash64(*hashable), F.lit(max_files))
+    salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(max_files)).alias("_salt")
     specs = _partition_specs(spark, table)
     # At most one task per (partition, salt); the catalog knows the partitions.
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, len(specs) * max_files))
-    write_partitioned(df.repartition(tasks, F.col(PARTITION_COLUMN), salt), new_root)
+    write_partitioned(df.select("*", salt).repartition(tasks, PARTITION_COLUMN, "_salt").drop("_salt"), new_root)
     for spec in specs:
         spark.sql(f"ALTER TABLE {table} PARTITION ({_spec_literal(spec)}) "
                   f"SET LOCATION '{new_root}/{spec}'")
@@ -105,7 +102,7 @@ def backfill_silver(spark: SparkSession, bronze_path: str, target_path: str,
     if start is None or end is None:
         return spark.createDataFrame([], window_counts(bronze).schema)
     in_range = F.col(PARTITION_COLUMN).between(F.lit(start), F.lit(end))
-    counts = window_counts(bronze.filter(in_range)).filter(in_range)
+    counts = window_counts(bronze.filter(in_range)).filter(in_range).hint("rebalance", PARTITION_COLUMN).persist()
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(target_path))
     if fs.exists(spark, target_path):
@@ -114,6 +111,7 @@ def backfill_silver(spark: SparkSession, bronze_path: str, target_path: str,
         empty = spark.createDataFrame([], counts.drop(PARTITION_COLUMN).schema)
         for d in stale:
             empty.write.mode("overwrite").parquet(f"{target_path}/{PARTITION_COLUMN}={d.isoformat()}")
+    counts.unpersist()
     return spark.read.parquet(target_path).filter(in_range).select(
         "window_start", "window_end", "event_type", "event_count", PARTITION_COLUMN)
 
@@ -121,7 +119,3 @@ def backfill_silver(spark: SparkSession, bronze_path: str, target_path: str,
 def _existing_dates(spark: SparkSession, path: str) -> list[date]:
     rows = spark.read.parquet(path).select(PARTITION_COLUMN).distinct().collect()
     return [r[0] for r in rows if r[0] is not None]
-
-
-def days(start: date, end: date) -> list[date]:
-    return [start + timedelta(days=i) for i in range((end - start).days + 1)]

@@ -87,7 +87,7 @@ FROM bronze_events e LEFT JOIN user_accounts a ON e.user_id = a.user_id
 
 def activity_by_country(spark, tables_dir):
     """Daily events and distinct users per account country, test accounts left out."""
-    return activity.activity_by_country(enrich_events(spark, tables_dir))
+    return activity.activity_by_country(_bronze(spark, tables_dir), read_table(spark, tables_dir, "user_accounts"))
 
 
 ACTIVITY_BY_COUNTRY_SQL = """

@@ -35,9 +35,8 @@ def index_upsert_latest(spark, tables_dir):
     changelog = _index(spark, tables_dir)
     target = scratch_dir(spark, "index-current")
     middle = changelog.select(F.percentile_approx("batch_id", 0.5)).scalar()
-    index_store.upsert_current(spark, changelog.filter(F.col("batch_id") <= middle), target,
-                               scratch_dir(spark, "index-current-staging"))
-    return index_store.upsert_current(spark, changelog, target, scratch_dir(spark, "index-current-staging"))
+    index_store.upsert_current(spark, changelog.filter(F.col("batch_id") <= middle), target)
+    return index_store.upsert_current(spark, changelog, target)
 
 
 INDEX_UPSERT_LATEST_SQL = """
@@ -70,7 +69,7 @@ SELECT batch_id, CAST(2 * seq AS BIGINT), doc FROM d
 def index_bulk_delivery(spark, tables_dir, sender=None):
     """Deliver bulk request bodies per batch; without a sender the bodies are only checked."""
     requests = index_store.bulk_requests(index_store.bulk_lines(_index(spark, tables_dir)))
-    return index_store.deliver(requests, sender or index_store.DryRunSender())
+    return index_store.deliver(requests, sender or index_store.DryRunSender(), scratch_dir(spark, "bulk-outcomes"))
 
 
 INDEX_BULK_DELIVERY_SQL = """

@@ -32,6 +32,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a file; fails if the target exists."""
+    jvm = spark.sparkContext._jvm
+    fs_, p = _fs_path(spark, src)
+    to, q = _fs_path(spark, dst)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs_, p, to, q, False, False, conf):
+        raise OSError(f"could not copy {src} to {dst}")
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time (supported by local and HDFS file systems)."""
     fs, p = _fs_path(spark, path)

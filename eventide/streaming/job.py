@@ -15,7 +15,7 @@ can disagree on what arrived late.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -27,9 +27,10 @@ from eventide.operators.decode import decode, with_event_date
 from eventide.operators.windows import WATERMARK_DELAY, flatten_window, minute_counts
 from eventide.plans import index_store
 from eventide.schemas import BRONZE, EVENT_FIELDS, SILVER
-from eventide.streaming.replay import record_stream, table_stream
 
 SINKS = ("bronze", "silver", "index")
+# Read what is there, then stop. A live job passes e.g. {"processingTime": "10 seconds"}.
+AVAILABLE_NOW = {"availableNow": True}
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,30 +60,32 @@ def decoded_events(records: DataFrame) -> DataFrame:
     return decode(records, keep=["kafka_partition", "offset", "kafka_ts"])
 
 
-def start_bronze(events: DataFrame, paths: JobPaths) -> StreamingQuery:
+def start_bronze(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
     return (with_event_date(events.select(*EVENT_FIELDS))
             .writeStream.format("parquet").outputMode("append")
             .partitionBy("date")
             .option("checkpointLocation", paths.checkpoint("bronze"))
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start(paths.table("bronze")))
 
 
-def start_silver(events: DataFrame, paths: JobPaths, delay: str = WATERMARK_DELAY) -> StreamingQuery:
+def start_silver(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW,
+                 delay: str = WATERMARK_DELAY) -> StreamingQuery:
     counts = minute_counts(events.withWatermark("event_time", delay))
     return (counts.writeStream.format("parquet").outputMode("append")
             .partitionBy("date")
             .option("checkpointLocation", paths.checkpoint("silver"))
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start(paths.table("silver")))
 
 
-def start_index(events: DataFrame, paths: JobPaths, delay: str = WATERMARK_DELAY) -> StreamingQuery:
+def start_index(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW,
+                delay: str = WATERMARK_DELAY) -> StreamingQuery:
     counts = flatten_window(minute_counts(events.withWatermark("event_time", delay)))
     return (counts.writeStream.outputMode("update")
             .foreachBatch(index_store.batch_writer(paths.table("index")))
             .option("checkpointLocation", paths.checkpoint("index"))
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start())
 
 
@@ -145,29 +148,32 @@ def stream_settings(spark: SparkSession, partitions: int = STATE_PARTITIONS,
                 spark.conf.set(k, v)
 
 
-def run(spark: SparkSession, staged_root: str | None, paths: JobPaths,
-        sinks: Sequence[str] = SINKS, hourly: Sequence[str] = ("index",),
-        no_data_batches: bool = True, table_path: str | None = None,
-        partitions: int = STATE_PARTITIONS) -> None:
-    """Run the chosen sinks over everything staged so far and wait for them.
+def start(records: DataFrame, paths: JobPaths, sinks: Sequence[str] = SINKS, trigger: Mapping = AVAILABLE_NOW,
+          no_data_batches: bool = True, partitions: int = STATE_PARTITIONS) -> list[StreamingQuery]:
+    """Start the chosen sinks on one stream of records, such as a Kafka topic or a staged log.
 
-    Sinks named in ``hourly`` read one append hour per micro-batch from the
-    staged replay; the others take all available records in one micro-batch,
-    straight from ``table_path`` when it is given. ``no_data_batches=False``
-    stops without the trailing batch that only advances the watermark, so a
-    later restart continues exactly where an uninterrupted run would be.
-    ``partitions`` is passed to ``stream_settings``.
+    ``no_data_batches=False`` leaves out the trailing batch that only advances
+    the watermark, so a later restart continues exactly where an uninterrupted
+    run would be. ``partitions`` is passed to ``stream_settings``.
     """
     starters = {"bronze": start_bronze, "silver": start_silver, "index": start_index}
-    with stream_settings(spark, partitions, no_data_batches):
-        queries = []
-        for sink in sinks:
-            if sink not in hourly and table_path is not None:
-                stream = table_stream(spark, table_path)
-            else:
-                stream = record_stream(spark, staged_root, 1 if sink in hourly else None)
-            queries.append(starters[sink](decoded_events(stream), paths))
-    await_all(spark, queries)
+    events = decoded_events(records)
+    queries: list[StreamingQuery] = []
+    try:
+        with stream_settings(records.sparkSession, partitions, no_data_batches):
+            for sink in sinks:
+                queries.append(starters[sink](events, paths, trigger))
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise
+    return queries
+
+
+def run(records: DataFrame, paths: JobPaths, sinks: Sequence[str] = SINKS, trigger: Mapping = AVAILABLE_NOW,
+        no_data_batches: bool = True, partitions: int = STATE_PARTITIONS) -> None:
+    """Start the chosen sinks (see ``start``) and wait until they end or one of them fails."""
+    await_all(records.sparkSession, start(records, paths, sinks, trigger, no_data_batches, partitions))
 
 
 def read_bronze(spark: SparkSession, paths: JobPaths) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import index_store
+from eventide.plans import batch_table, index_store, keyed_table
 from eventide.queries import index_store_queries
 
 
@@ -54,9 +55,9 @@ def test_streaming_batch_writer_is_idempotent(spark, changelog, tmp_path):
 def test_upsert_is_last_write_wins_and_idempotent(spark, changelog, tmp_path):
     target = str(tmp_path / "current")
     first = changelog.filter("batch_id % 2 = 0")
-    index_store.upsert_current(spark, first, target, str(tmp_path / "s1"))
-    index_store.upsert_current(spark, changelog, target, str(tmp_path / "s2"))
-    once = index_store.upsert_current(spark, first, target, str(tmp_path / "s3"))
+    index_store.upsert_current(spark, first, target)
+    index_store.upsert_current(spark, changelog, target)
+    once = index_store.upsert_current(spark, first, target)
     keys = changelog.select("window_start", "event_type").distinct().count()
     assert once.count() == keys
     best = (changelog.groupBy("window_start", "event_type")
@@ -89,13 +90,63 @@ class FailingSender:
         return 200, 1
 
 
-def test_delivery(spark, changelog):
+@dataclass(frozen=True)
+class CountingSender:
+    """Leaves one file per request in a folder."""
+
+    folder: str
+
+    def send(self, body):
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w") as f:
+            f.write(body)
+        return 200, 0
+
+
+def test_using_outcomes_again_sends_nothing(spark, changelog, tmp_path):
+    posted = tmp_path / "posted"
+    posted.mkdir()
+    requests = index_store.bulk_requests(index_store.bulk_lines(changelog))
+    sent = index_store.deliver(requests, CountingSender(str(posted)), str(tmp_path / "outcomes"))
+    assert sent.count() == sent.count() == len(list(posted.iterdir())) == requests.count()
+
+
+def test_document_ids_follow_window_and_type(spark, changelog):
+    lines = index_store.bulk_lines(changelog, with_ids=True).filter("line_no % 2 = 1")
+    ids = lines.select(F.get_json_object("line", "$.index._id").alias("id"))
+    assert ids.filter("id IS NULL").count() == 0
+    assert ids.distinct().count() == changelog.select("window_start", "event_type").distinct().count()
+
+
+def test_interrupted_upsert_changes_nothing(spark, changelog, tmp_path, monkeypatch):
+    target = str(tmp_path / "current")
+    before = index_store.upsert_current(spark, changelog.filter("batch_id % 2 = 0"), target).collect()
+
+    def fail(*args):
+        raise OSError("lost before the commit")
+
+    monkeypatch.setattr(batch_table.fs, "write_text", fail)
+    with pytest.raises(OSError):
+        index_store.upsert_current(spark, changelog, target)
+    after = keyed_table.read(spark, target, changelog.select(*index_store._CURRENT_COLUMNS).schema).collect()
+    assert sorted(map(str, after)) == sorted(map(str, before))
+
+
+def test_upsert_keeps_rows_without_a_day(spark, tmp_path):
+    target = str(tmp_path / "keyed")
+    day = F.to_date("k")
+    for version, keys in enumerate([[None, "2024-01-01"], [None], ["2024-01-02"]]):
+        rows = spark.createDataFrame([(k, version) for k in keys], "k string, v int")
+        out = keyed_table.upsert(spark, rows, target, ["k"], ["v"], day)
+    assert {tuple(r) for r in out.collect()} == {(None, 1), ("2024-01-01", 0), ("2024-01-02", 2)}
+
+
+def test_delivery(spark, changelog, tmp_path):
     requests = index_store.bulk_requests(index_store.bulk_lines(changelog), docs_per_request=3)
     assert requests.filter("documents > 3").count() == 0
-    sent = index_store.deliver(requests, index_store.DryRunSender())
+    sent = index_store.deliver(requests, index_store.DryRunSender(), str(tmp_path / "sent"))
     assert sent.groupBy().sum("documents").first()[0] == changelog.count()
     with pytest.raises(Exception):
-        index_store.deliver(requests, FailingSender()).collect()
+        index_store.deliver(requests, FailingSender(), str(tmp_path / "failed"))
 
 
 def test_roundtrip_query(spark, odd_dir, changelog):

@@ -52,7 +52,7 @@ def test_watermark_example(spark, small_log, tmp_path):
     staged = str(tmp_path / "staged")
     replay.stage_hourly(small_log, staged)
     paths = job.JobPaths(str(tmp_path / "job"))
-    job.run(spark, staged, paths, sinks=("index",), hourly=("index",))
+    job.run(replay.record_stream(spark, staged, 1), paths, sinks=("index",))
     updates = {(r["batch_id"], r["window_start"].strftime("%H:%M"), r["event_type"], r["event_count"])
                for r in job.read_index(spark, paths).collect()}
     assert updates == {(0, "10:00", "click", 2), (0, "10:01", "view", 1),
@@ -68,7 +68,7 @@ def test_append_mode_emits_closed_windows(spark, small_log, tmp_path):
     staged = str(tmp_path / "staged")
     replay.stage_hourly(small_log, staged)
     paths = job.JobPaths(str(tmp_path / "job"))
-    job.run(spark, staged, paths, sinks=("silver",), hourly=("silver",))
+    job.run(replay.record_stream(spark, staged, 1), paths, sinks=("silver",))
     got = {(r["window_start"].strftime("%H:%M"), r["event_type"], r["event_count"])
            for r in job.read_silver(spark, paths).collect()}
     assert got == {("10:00", "click", 4), ("10:01", "view", 2), ("10:03", "view", 1), ("10:03", None, 1)}
@@ -87,18 +87,11 @@ def test_fanout_sinks_match_batch_results(spark, records, tmp_path):
     staged = str(tmp_path / "staged")
     replay.stage_hourly(records, staged)
     paths = job.JobPaths(str(tmp_path / "job"))
-    job.run(spark, staged, paths, hourly=("index",))
+    job.run(replay.record_stream(spark, staged, 1), paths)
     bronze = dec.with_event_date(dec.decode(records, keep=[]))
     assert _same(job.read_bronze(spark, paths), bronze)
     assert _same(job.read_index(spark, paths), schedule.update_changelog(records))
-    events = dec.decode(records).filter(F.col("event_time").isNotNull())
-    mark = events.select(F.max("event_time") - F.expr("INTERVAL 2 MINUTES")).first()[0]
-    one_batch = (events.groupBy(F.window("event_time", "1 minute").alias("w"), "event_type").count()
-                 .filter(F.col("w.end") <= F.lit(mark))
-                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "event_type", F.col("count").alias("event_count"),
-                         F.to_date("w.start").alias("date")))
-    assert _same(job.read_silver(spark, paths), one_batch)
+    assert _same(job.read_silver(spark, paths), schedule.final_counts(records))
     rows = {r["sink"]: r["rows"] for r in job.sink_rows(spark, paths).collect()}
     assert rows["bronze"] == records.count()
 
@@ -108,9 +101,9 @@ def test_restart_equals_uninterrupted_run(spark, records, tmp_path):
     staged = str(tmp_path / "staged")
     paths = job.JobPaths(str(tmp_path / "job"))
     replay.stage_hourly(records.filter(F.col("kafka_ts") < F.lit(split)), staged)
-    job.run(spark, staged, paths, hourly=job.SINKS, no_data_batches=False)
+    job.run(replay.record_stream(spark, staged, 1), paths, no_data_batches=False)
     replay.stage_hourly(records.filter(F.col("kafka_ts") >= F.lit(split)), staged)
-    job.run(spark, staged, paths, hourly=job.SINKS)
+    job.run(replay.record_stream(spark, staged, 1), paths)
     assert _same(job.read_index(spark, paths), schedule.update_changelog(records))
     assert _same(job.read_silver(spark, paths), schedule.final_counts(records))
     assert _same(job.read_bronze(spark, paths), dec.with_event_date(dec.decode(records, keep=[])))
@@ -151,9 +144,8 @@ def test_stream_user_activity_and_distinct_users(spark, records, tmp_path):
     q2 = stateful.start_distinct_users(events, str(tmp_path / "du"), str(tmp_path / "ck2"))
     job.await_all(spark, [q1, q2])
     decoded = dec.decode(records)
-    cols = ["user_id", "day", "events", "distinct_types", "first_event", "last_event"]
-    assert _same(stateful.read_keyed(spark, str(tmp_path / "ua"), cols), activity.user_activity(decoded))
-    approx = stateful.read_keyed(spark, str(tmp_path / "du"), ["window_start", "approx_users", "events"])
+    assert _same(stateful.read_keyed(spark, str(tmp_path / "ua"), stateful.USER_ACTIVITY), activity.user_activity(decoded))
+    approx = stateful.read_keyed(spark, str(tmp_path / "du"), stateful.DISTINCT_USERS)
     exact = (activity.active_rows(decoded).groupBy(F.date_trunc("hour", "event_time").alias("window_start"))
              .agg(F.count_distinct("user_id").alias("exact"), F.count(F.lit(1)).alias("n")))
     joined = approx.join(exact, "window_start", "full_outer").collect()
@@ -173,3 +165,37 @@ def test_failure_of_one_query_stops_the_others(spark, tmp_path):
     with pytest.raises(Exception):
         job.await_all(spark, [failing, endless])
     assert not endless.isActive and not failing.isActive
+
+
+def test_live_job_takes_records_as_they_arrive(spark, small_log, tmp_path):
+    staged = str(tmp_path / "staged")
+    paths = job.JobPaths(str(tmp_path / "job"))
+    noon = F.lit("2024-01-01 12:00:00").cast("timestamp")
+    replay.stage_hourly(small_log.filter(F.col("kafka_ts") < noon), staged)
+    queries = job.start(replay.record_stream(spark, staged, 1), paths, trigger={"processingTime": "0 seconds"},
+                        no_data_batches=False)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        first = job.read_bronze(spark, paths).count()
+        replay.stage_hourly(small_log.filter(F.col("kafka_ts") >= noon), staged)
+        for q in queries:
+            q.processAllAvailable()
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    assert first == 5
+    assert _same(job.read_bronze(spark, paths), dec.with_event_date(dec.decode(small_log, keep=[])))
+    assert job.read_index(spark, paths).count() > 0
+
+
+def test_staged_hours_have_equal_numbers_of_files(spark, small_log, tmp_path):
+    staged = tmp_path / "staged"
+    assert replay.stage_hourly(small_log, str(staged)) == len(BATCHES)
+    assert len(list(staged.glob("hour-*.parquet"))) == len(BATCHES) * replay.FILES_PER_HOUR
+    assert _same(replay.read_staged(spark, str(staged)), small_log)
+
+
+def test_keyed_table_is_empty_before_its_first_write(spark, tmp_path):
+    assert stateful.read_keyed(spark, str(tmp_path / "none"), stateful.USER_ACTIVITY).count() == 0
