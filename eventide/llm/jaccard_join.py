@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.arrays import SPACED_LOWER, Words, mix, pieces
 from eventide.llm.components import connected_components
-from eventide.llm.repeats import Counts, count_bytes, find_repeats
+from eventide.llm.repeats import COUNTED_BYTES, Counts, count_bytes, find_repeats
 from eventide.session import scratch_dir
 
 MOST_MATCHES = 4
@@ -105,7 +105,7 @@ def _read_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     counts = find_repeats(docs.select("text"), repeated_shingles, expected // 4, Counts, COUNT_BITS)
 
     def choose(batches):
-        for part in pieces(batches):
+        for part in pieces(batches, size=COUNTED_BYTES):
             sets = ShingleSets(part.column(0), size)
             repeated = np.flatnonzero(repeats.value.maybe(sets.shingles))
             frequency = counts.value.least(sets.shingles[repeated])

@@ -17,6 +17,10 @@ from eventide.llm.arrays import expand, pack, pieces, squeeze, unpack
 PARTS = 64
 MAX_BITS = 29
 """Cells in a row at most, as a power of two: 64 MB for each row when broadcast."""
+HELD = 1 << 21
+"""Fingerprints that a task counts at once; each takes about forty bytes of memory."""
+COUNTED_BYTES = 1 << 20
+"""Text bytes whose fingerprints are computed at once."""
 _ROWS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
 
 
@@ -70,9 +74,11 @@ def find_repeats(df: DataFrame, fingerprints, expected: int, kind: type = Repeat
 
         def counted():
             hashes = np.concatenate(held)
+            held.clear()
             out = {"part": [], "n": [], "cells": [], "counts": []}
             for row in range(len(_ROWS)):
-                cells = np.sort(_cells(hashes, row, bits))
+                cells = (hashes * _ROWS[row] >> np.uint64(64 - bits)).astype(np.uint32)
+                cells.sort()
                 new = np.append(True, cells[1:] != cells[:-1])
                 at = np.flatnonzero(new)
                 counts = np.minimum(np.diff(np.append(at, len(cells))), 255).astype(np.uint8)
@@ -83,17 +89,17 @@ def find_repeats(df: DataFrame, fingerprints, expected: int, kind: type = Repeat
                     if b > a:
                         out["part"].append(row * PARTS + p)
                         out["n"].append(b - a)
-                        out["cells"].append(pack(cells[a:b] - p * share))
+                        out["cells"].append(pack(cells[a:b].astype(np.int64) - p * share))
                         out["counts"].append(squeeze(counts[a:b]))
             return pa.RecordBatch.from_pydict(out, schema=pa.schema(
                 [("part", pa.int32()), ("n", pa.int64()), ("cells", pa.binary()), ("counts", pa.binary())]))
 
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=COUNTED_BYTES):
             held.append(fingerprints(piece))
             size += len(held[-1])
-            if size > 1 << 22:
+            if size > HELD:
                 yield counted()
-                held, size = [], 0
+                size = 0
         if size:
             yield counted()
 
