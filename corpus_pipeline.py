@@ -7,10 +7,11 @@ stage to the shared checkpoint folder and reads it back for the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import contamination, jaccard_join, language_centroids, piece_encoding, substring_dedup
+from eventide.llm.coverage import keyed_texts
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
 
@@ -22,33 +23,42 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return found.where(~F.col("rejected")).select("document.*")
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A fingerprint of the whole row. Ids may be missing or repeated, and only equal rows share a key."""
+    return F.xxhash64(*(x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the least id.
 
-    Of rows with equal ids one stays, and rows without an id go.
+    Rows without an id count as last, and of equal ids the one with the least key stays.
+    Only texts make rows copies of each other, not their ids.
     """
-    groups = jaccard_join.near_duplicates(docs)
-    kept = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    keyed = docs.withColumn("row_key", row_key(docs))
+    groups = jaccard_join.near_duplicates(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = (groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+            .groupBy("component_id").agg(first.alias("row_key")).select("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the strings of earlier ones; those of which nothing is left go.
-
-    Ids must be unique, as the stage before leaves them.
-    """
-    kept = substring_dedup.remove_repeated_strings(docs).select("doc_id", "kept", "n_removed")
+    """Documents without the strings of earlier ones; those of which nothing is left go."""
+    kept = substring_dedup.remove_repeated_strings(docs).select("key", "kept", "n_removed").dropDuplicates(["key"])
     text = F.when(F.col("n_removed") == 0, F.col("document.text")).otherwise(F.col("kept"))
     document = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    return (docs.select("doc_id", F.struct("*").alias("document")).join(kept, "doc_id")
+    return (keyed_texts(docs, "doc_id", "text", F.struct("*").alias("document")).select("key", "document").join(kept, "key")
             .where((F.length(F.trim("kept")) > 0) | (F.col("n_removed") == 0))
             .select(document.alias("document")).select("document.*"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no passage of a benchmark text."""
-    found = contamination.contamination_report(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("row_key", row_key(docs))
+    found = contamination.contamination_report(
+        keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    found = found.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(found, "row_key", "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -98,23 +98,23 @@ def _compress(batches):
 
 
 def apply_cuts(texts: DataFrame, begins: DataFrame, digest, schema: str) -> DataFrame:
-    """Each row of ``texts`` once, with ``digest(text as bytes, begins)`` of the units to cut.
+    """Each row of ``texts`` once: doc_id, ``digest(text as bytes, begins)`` of the units to cut, and key.
 
     ``begins`` has (order, key, begins), as ``by_document`` gives it. ``digest`` returns the values for ``schema``. Texts travel to
     their positions compressed.
     """
     fields = StructType.fromDDL(schema)
-    out = to_arrow_schema(StructType.fromDDL("order long, " + schema))
+    out = to_arrow_schema(StructType.fromDDL("order long, key long, " + schema))
 
     def run(batches):
         for batch in batches:
             rows = []
-            for order, text, begins in zip(*(batch.column(c) for c in ("order", "text", "begins"))):
+            for order, key, text, begins in zip(*(batch.column(c) for c in ("order", "key", "text", "begins"))):
                 at = np.frombuffer(begins.as_py() or b"", np.int32)
-                rows.append((order.as_py(), *digest(expand(text.as_py()), at)))
+                rows.append((order.as_py(), key.as_py(), *digest(expand(text.as_py()), at)))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
 
     return (texts.mapInArrow(_compress, "order long, key long, text binary")
-            .join(begins, ["order", "key"], "left").select("order", "text", "begins")
-            .mapInArrow(run, "order long, " + schema)
-            .select(F.when(F.col("order") != int(NO_ID), F.col("order")).alias("doc_id"), *fields.names))
+            .join(begins, ["order", "key"], "left").select("order", "key", "text", "begins")
+            .mapInArrow(run, "order long, key long, " + schema)
+            .select(F.when(F.col("order") != int(NO_ID), F.col("order")).alias("doc_id"), *fields.names, "key"))

@@ -24,7 +24,7 @@ def repeated_window_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier documents."""
-    return substring_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents")).drop("kept")
+    return substring_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents")).drop("kept", "key")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

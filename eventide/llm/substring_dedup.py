@@ -164,7 +164,7 @@ def _columnwise(order, key, begins, strings, left, text, before: int, length: in
 def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             length: int = 50) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining
-    bytes) and ``kept``, their whole characters.
+    bytes), ``kept``, their whole characters, and the row's key of ``keyed_texts``.
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also
     begins in a document with a smaller id, judged on the texts as given. ``n_spans``

@@ -84,4 +84,4 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     texts = keyed_texts(docs, doc_id, text)
     return apply_cuts(texts, repeated_windows(texts, window), digest,
-                      "n_words long, n_removed long, kept_sha256 string, kept string")
+                      "n_words long, n_removed long, kept_sha256 string, kept string").drop("key")
