@@ -49,8 +49,11 @@ _COUNTED = "bucket int, piece long, n int, held binary, docs binary"
 
 
 def count_words(texts: DataFrame, size: int) -> DataFrame:
-    """Stored rows (piece, kind, a, b): per piece its documents and partial sums, and per
-    group its totals and most frequent words."""
+    """Stored rows (piece, kind, n, a): per piece its documents and partial sums, and per
+    group its totals and most frequent words.
+
+    Documents pass through as many groups of their own as words do, a piece at a time.
+    """
     buckets = max(1, -(-size // GROUP_BYTES))
 
     def send(batches):
@@ -65,7 +68,8 @@ def count_words(texts: DataFrame, size: int) -> DataFrame:
             words, doc = words[new], doc[new]
             train = ~part.column(3).to_numpy(zero_copy_only=False)
             bucket = (mix(words) % np.uint64(buckets)).astype(np.int64)
-            rows = [(-1, task + number, part.num_rows, None, squeeze(np.stack([part.column(c).to_numpy() for c in (1, 2)])))]
+            spread = -1 - (TaskContext.get().partitionId() + number) % buckets
+            rows = [(spread, task + number, part.num_rows, None, squeeze(np.stack([part.column(c).to_numpy() for c in (1, 2)])))]
             for b in range(buckets):
                 at = np.flatnonzero(bucket == b)
                 if len(at):

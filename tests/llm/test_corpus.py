@@ -15,12 +15,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import (
     contamination, fertility, jaccard_join, language_centroids, maxent_lm, page_blocks, passage_quality,
     piece_encoding, substring_dedup, window_dedup,
 )
 from eventide.llm.components import connected_components
+from eventide.llm.coverage import keyed_texts
+from eventide.llm.repeats import find_repeats
 from eventide.llm.substring_dedup import suffix_rounds
 
 LAST = 2**63
@@ -189,6 +192,20 @@ def test_unigram_scores_are_exact_and_training_helps(docs, texts):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_documents_pass_through_many_groups(spark):
+    texts = keyed_texts(spark.range(400).selectExpr("id as doc_id", "concat('text ', id) as text").repartition(16),
+                        "doc_id", "text", F.lit(False).alias("held_out"))
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")
+    try:
+        counted = maxent_lm.count_words(texts, 16 * maxent_lm.GROUP_BYTES)
+        files = counted.where("kind = 0").groupBy(F.input_file_name()).agg(F.sum("n").alias("n")).collect()
+    finally:
+        spark.conf.unset(merged)
+    assert sum(r.n for r in files) == 400
+    assert max(r.n for r in files) < 400
+
+
 def test_base_counts_of_quality_rules(docs, texts):
     expected = []
     for i, t in texts:
