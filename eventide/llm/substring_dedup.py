@@ -3,7 +3,8 @@
 Every string of ``length`` bytes has an anchor: its 16-byte substring with the least
 fingerprint. Equal strings have equal anchors at equal places, so documents need to
 be compared only where they share an anchor, and there already aligned. A count-min
-sketch leaves out anchors that occur once.
+sketch leaves out anchors that occur once, and strings with a very frequent anchor are
+grouped by the whole string instead.
 
 The texts around one group's anchors form the columns of a table that lies in a
 sequential file, last column first. Each round reads one column, which inserts one
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventide.llm.arrays import (
     byte_windows, expand, mix, pieces, ranges, span_hashes, squeeze, text_bytes, unpack,
@@ -38,6 +40,10 @@ GROUP_BYTES = 8 << 20
 """Corpus bytes for each group; it holds only the surroundings of their repeated anchors."""
 PIECE_BYTES = 1 << 20
 """Text bytes whose strings are handled at once; each takes about a hundred bytes of memory."""
+FREQUENT = 1 << 15
+"""Runs of strings with one anchor that a group compares at most, about; each takes a kilobyte of memory."""
+COUNTED = 512
+"""Runs to count of an anchor before it is called frequent."""
 ABSENT = 255
 """Marks places before or after a text's part; it never occurs in UTF-8."""
 
@@ -79,7 +85,73 @@ class Anchored:
         self.anchor, self.doc = anchor[self.begin], owner[self.begin]
 
 
-def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+def frequent_anchors(texts: DataFrame, length: int, repeats, least: int) -> np.ndarray:
+    """Fingerprints of the anchors with about ``least`` runs of strings or more, from a share of the texts."""
+    share = max(1, least // COUNTED)
+
+    def count(batches):
+        for part in pieces(batches, size=PIECE_BYTES):
+            found = Anchored(part.column(0), length)
+            grams = found.grams[found.anchor]
+            grams, n = np.unique(grams[repeats.value.maybe(grams)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+    rows = (texts.where(F.pmod("key", F.lit(share)) == 0).select("text").mapInArrow(count, "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least // share).select("gram"))
+    return np.sort(np.array([r[0] for r in rows.toLocalIterator()], np.int64)).view(np.uint64)
+
+
+def shared_strings(texts: DataFrame, length: int, buckets: int, repeats, frequent: int = FREQUENT) -> DataFrame:
+    """Packed entries: strings known to be in an earlier document, and those to compare in groups.
+
+    A group compares whole runs of strings that share an anchor. Runs of a frequent
+    anchor are split into their strings, grouped by the string, and each piece of texts
+    sends a string only from its earliest document.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(frequent_anchors(texts, length, repeats, frequent))
+
+    def candidates(batches):
+        for part in pieces(batches, size=PIECE_BYTES):
+            found = Anchored(part.column(0), length)
+            order, key = (part.column(c).to_numpy() for c in (1, 2))
+
+            def split(begin, strings, anchor, doc, group):
+                end = begin + strings + length - 1
+                known = earlier([span_hashes(found.data, begin, end, seed) for seed in (0, 7)], order[doc])
+                at = np.flatnonzero(known)
+                owner = np.repeat(doc[at], strings[at])
+                cuts = packed(np.ones(len(owner), bool), shard(key[owner], buckets),
+                              order[owner], key[owner], ranges(begin[at], strings[at]) - found.edges[owner])
+                return cuts, [x[~known] for x in (begin, strings, anchor, doc, group)]
+
+            def to_compare(begin, strings, anchor, doc, group):
+                def content(x):
+                    sizes = strings[x] + length - 1
+                    text = found.data[ranges(begin[x], sizes)]
+                    return squeeze(np.concatenate([np.concatenate([strings[x], anchor[x] - begin[x]]).astype(np.uint8), text]))
+
+                return packed(np.ones(len(doc), bool), mix(group) % np.uint64(buckets), order[doc], key[doc],
+                              begin - found.edges[doc], content)
+
+            gram = found.grams[found.anchor]
+            maybe = repeats.value.maybe(gram)
+            cuts, runs = split(*(x[maybe] for x in (found.begin, found.strings, found.anchor, found.doc, gram)))
+            yield cuts
+            often = np.isin(runs[-1], common.value)
+            yield to_compare(*(x[~often] for x in runs))
+            if often.any():
+                begin, strings, anchor, doc, _ = (x[often] for x in runs)
+                single = ranges(begin, strings)
+                anchor, doc = np.repeat(anchor, strings), np.repeat(doc, strings)
+                cuts, runs = split(single, np.ones(len(single), np.int64), anchor, doc,
+                                   span_hashes(found.data, single, single + length))
+                yield cuts
+                yield to_compare(*runs)
+
+    return texts.mapInArrow(candidates, PACKED)
+
+
+def repeated_strings(texts: DataFrame, length: int, frequent: int = FREQUENT) -> DataFrame:
     """(order, key, begins): first bytes of the strings that an earlier document contains."""
     size = count_bytes(texts, "text")
     buckets = max(1, -(-size // GROUP_BYTES))
@@ -91,29 +163,6 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
 
     repeats = find_repeats(texts.select("text"), fingerprints, size * 2 // (before + 2))
 
-    def candidates(batches):
-        for part in pieces(batches, size=PIECE_BYTES):
-            found = Anchored(part.column(0), length)
-            order, key = (part.column(c).to_numpy() for c in (1, 2))
-            gram = found.grams[found.anchor]
-            maybe = repeats.value.maybe(gram)
-            begin, strings, anchor, doc, gram = (
-                x[maybe] for x in (found.begin, found.strings, found.anchor, found.doc, gram))
-            end = begin + strings + length - 1
-            known = earlier([span_hashes(found.data, begin, end, seed) for seed in (0, 7)], order[doc])
-            at = np.flatnonzero(known)
-            all_begins = ranges(begin[at], strings[at])
-            owner = np.repeat(doc[at], strings[at])
-            yield packed(np.ones(len(owner), bool), shard(key[owner], buckets),
-                         order[owner], key[owner], all_begins - found.edges[owner])
-
-            def content(x):
-                text = found.data[ranges(begin[x], end[x] - begin[x])]
-                sizes = np.concatenate([strings[x], anchor[x] - begin[x]]).astype(np.uint8)
-                return squeeze(np.concatenate([sizes, text]))
-
-            yield packed(~known, mix(gram) % np.uint64(buckets), order[doc], key[doc], begin - found.edges[doc], content)
-
     def compare(group, table):
         known, new = [[], [], []], [[], [], [], [], [], []]
         for n, order, key, begins, content in zip(*(table.column(c).to_pylist() for c in table.column_names[1:])):
@@ -135,7 +184,7 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         order, key, begins = order[by], key[by], begins[by]
         return pa.Table.from_batches([packed(np.ones(len(key), bool), shard(key, buckets), order, key, begins)])
 
-    return by_document(texts.mapInArrow(candidates, PACKED).groupBy("bucket").applyInArrow(compare, PACKED))
+    return by_document(shared_strings(texts, length, buckets, repeats, frequent).groupBy("bucket").applyInArrow(compare, PACKED))
 
 
 def _columnwise(order, key, begins, strings, left, text, before: int, length: int) -> Iterator[list]:

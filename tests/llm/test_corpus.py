@@ -103,6 +103,22 @@ def test_strings_of_earlier_documents_go(docs, texts):
     assert rows_of(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(expected, key=repr)
 
 
+def test_strings_around_a_frequent_line_spread_over_groups(spark):
+    draw = random.Random(8)
+    prose = lambda n: "".join(draw.choice("abcdefghij ") for _ in range(n))
+    line = prose(60)
+    rows = [(i, prose(60) + line + prose(60)) for i in range(200)]
+    docs = keyed_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "doc_id", "text")
+    entries = lambda frequent: (substring_dedup.shared_strings(docs, 50, 1000, find_repeats(
+        docs.select("text"), lambda part: (a := substring_dedup.Anchored(part.column(0), 50)).grams[a.anchor], 10_000), frequent)
+        .where("content is not null").groupBy("bucket").agg({"n": "sum"}).agg({"sum(n)": "max"}).first()[0])
+    assert entries(10**6) >= 100
+    assert entries(50) < 50
+    cuts = lambda frequent: {(r.order, r.begins) for r in substring_dedup.repeated_strings(docs, 50, frequent).collect()}
+    found = cuts(50)
+    assert len(found) == 199 and found == cuts(10**6)
+
+
 def test_suffix_rounds_keep_order_and_common_prefixes():
     draw = np.random.default_rng(1)
     table = draw.integers(97, 99, (9, 30)).astype(np.uint8)
