@@ -3,7 +3,8 @@
 A text becomes a TF-IDF vector of its letters' byte pairs and triples, hashed to a
 fixed number of places and scaled to length 1. Each language has a few centroids,
 found by clustering its training vectors by cosine. A text takes the language of the
-centroid with the greatest cosine, and is rejected if even that one is far away.
+centroid with the greatest cosine, and is rejected if it lies much farther from it than
+the centroid's own training texts of such a length do.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from eventide.llm.sampling import labelled_sample, remainder
 
 PLACES = 4096
 UNKNOWN = "und"
+FARTHEST, ROOM = 0.01, 0.7
+"""Share of the training texts that count as far off, and what part of their cosine is still enough."""
 LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(b if chr(b).isalpha() and b < 128 or b > 127 else 32 for b in range(256))
 
@@ -49,7 +52,7 @@ class Centroids:
                                 or [np.zeros((0, PLACES), np.float32)])
         self.rarity = np.log((1 + len(sample)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         vectors, labels = self.vectors(counts), np.array([lang for _, lang in sample])
-        self.languages, self.centroids = [], []
+        self.languages, self.centroids, sums = [], [], []
         for lang in sorted(set(labels.tolist())):
             own = vectors[labels == lang]
             centers = own[np.linspace(0, len(own) - 1, min(clusters, len(own))).astype(int)]
@@ -57,24 +60,66 @@ class Centroids:
                 nearest = (own @ centers.T).argmax(axis=1)
                 centers = np.stack([own[nearest == k].sum(axis=0) if (nearest == k).any() else centers[k]
                                     for k in range(len(centers))])
-                centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-9)
+                norms = np.linalg.norm(centers, axis=1)
+                centers /= np.maximum(norms[:, None], 1e-9)
+            sums.append(norms)
             self.languages += [lang] * len(centers)
             self.centroids.append(centers)
         self.centroids = np.concatenate(self.centroids) if self.centroids else np.zeros((0, PLACES), np.float32)
+        if self.languages:
+            self._learn_distances(counts, vectors, labels, np.concatenate(sums))
+
+    def _learn_distances(self, counts: np.ndarray, vectors: np.ndarray, labels: np.ndarray, sums: np.ndarray) -> None:
+        """The usual cosine by length, and the least part of it for each centroid.
+
+        Each text is compared with its centroid as it would be without that text; ``sums``
+        has the length of each centroid's sum of vectors. Texts that are a centroid alone
+        tell nothing.
+        A centroid with few texts may have seen none that lie far off, so none asks for
+        more than the texts of all centroids do.
+        """
+        cosine = np.where(np.array(self.languages) == labels[:, None], vectors @ self.centroids.T, -1)
+        nearest, cosine = cosine.argmax(axis=1), cosine.max(axis=1)
+        total = sums[nearest]
+        rest = np.sqrt(np.maximum(total * total - 2 * total * cosine + 1, 0))
+        judged = rest > 0.1
+        cosine = np.where(judged, (total * cosine - 1) / np.maximum(rest, 0.1), 0)
+        if judged.any():
+            counts, nearest, cosine = counts[judged], nearest[judged], cosine[judged]
+        length = self._length(counts)
+        steps = np.unique(length.astype(int))
+        self.lengths = np.array([np.median(length[length.astype(int) == k]) for k in steps])
+        self.usual = np.array([np.median(cosine[length.astype(int) == k]) for k in steps])
+        part = cosine / np.maximum(self._usual(counts), 1e-9)
+        low = np.quantile(part, FARTHEST)
+        self.least = ROOM * np.array([min(low, np.quantile(part[nearest == k], FARTHEST)) if (nearest == k).any() else low
+                                      for k in range(len(self.centroids))])
+
+    @staticmethod
+    def _length(counts: np.ndarray) -> np.ndarray:
+        return np.log2(counts.sum(axis=1) + 1)
+
+    def _usual(self, counts: np.ndarray) -> np.ndarray:
+        return np.interp(self._length(counts), self.lengths, self.usual)
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.rarity
         return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and cosine of each text; "und" and 0 without letters or training data."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and cosine of each text, and the least cosine that its centroid asks for.
+
+        Without letters or training data these are "und", 0 and 1.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        cosine = self.vectors(ngram_counts(texts)) @ self.centroids.T
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts))
+        counts = ngram_counts(texts)
+        cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(axis=1)
         known = [bool(t and LETTER.search(t)) for t in texts]
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
-                np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float))
+                np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float),
+                np.where(known, self.least[best] * self._usual(counts), 1))
 
 
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -87,15 +132,15 @@ def identify(docs: DataFrame, model: Centroids, text: str = "text", least_cosine
     """``docs`` with lang_pred, score (the cosine) and rejected.
 
     Null texts and texts without a letter get "und", score 0, and are rejected; so are
-    texts whose best cosine is below ``least_cosine``, though these keep their nearest
-    language. Ties go to the language that sorts first.
+    texts whose best cosine is below ``least_cosine`` or below what the centroid asks of a
+    text of that length, though these keep their nearest language. Ties go to the language that sorts first.
     """
     def start():
         def score(texts):
             texts = texts.to_pylist()
             found = [model.predict(texts[i:i + 256]) for i in range(0, len(texts), 256)]
-            cosine = np.concatenate([c for _, c in found])
-            return pa.array([x for langs, _ in found for x in langs]), cosine, cosine < least_cosine
+            cosine, least = (np.concatenate([f[k] for f in found]) for k in (1, 2))
+            return pa.array([x for langs, *_ in found for x in langs]), cosine, cosine < np.maximum(least, least_cosine)
         return score
 
     return add_text_columns(docs, text, "lang_pred string, score double, rejected boolean", start)

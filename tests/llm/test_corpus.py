@@ -246,6 +246,16 @@ def test_held_out_languages_and_quality(spark, mid_dir):
     assert np.mean([truth[r.doc_id] == r.predicted for r in found]) > 0.93
 
 
+def test_languages_without_a_centroid_are_rejected(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("text", "lang").dropna().collect()
+    for absent in ("de", "en", "es", "fr"):
+        model = language_centroids.Centroids([(r.text, r.lang) for r in docs[::2] if r.lang != absent])
+        _, cosine, least = model.predict([r.text for r in docs[1::2]])
+        foreign = np.array([r.lang == absent for r in docs[1::2]])
+        assert (cosine < least)[foreign].mean() > 0.9
+        assert (cosine < least)[~foreign].mean() < 0.01
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     model = page_blocks.fit(pages)
