@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from eventide.llm.arrays import ranges
+from eventide.llm.arrays import Words, ranges
 
-REMEMBERED = 1 << 19
-"""Distinct chunks a worker keeps; beyond that it starts anew, which changes no result."""
+REMEMBERED = 1 << 18
+"""Distinct chunks a task keeps; beyond that it starts anew, which changes no result."""
 
 WORD_END = "</w>"
 WORDS_AT_ONCE = 64
@@ -61,6 +60,24 @@ class ChunkEncoder:
         return found
 
 
+KINDS = np.zeros(256, np.uint8)
+"""1 to 3: ASCII letters, digits, and other visible ASCII but for the apostrophe, which can begin a word's ending."""
+KINDS[0x21:0x7F] = 3
+KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+KINDS[0x30:0x3A] = 2
+KINDS[0x27] = 0
+
+
+def word_parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of all words and of their letters, digits and signs, and for each text the number of parts up to its end."""
+    kind = KINDS[words.data]
+    cut = np.zeros(len(words.data) + 1, bool)
+    cut[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+    cut[words.begins] = True
+    edges = np.flatnonzero(cut)
+    return edges, np.searchsorted(edges, words.begins[words.ends])
+
+
 def tokenizer(path: str):
     """A tokenizer of the tokenizers library; the names of its special tokens are plain text to it."""
     from tokenizers import Tokenizer
@@ -74,9 +91,8 @@ def _one_word(chunk: str) -> bool:
     return chunk < "ɐ" and chunk.isalpha() and max(chunk) < "ɐ" and chunk.lower().isalpha()
 
 
-@functools.cache
 def word_encoder(path: str) -> ChunkEncoder:
-    """A worker's encoder for a tokenizer file whose tokens mark the ends of words.
+    """An encoder for a tokenizer file whose tokens mark the ends of words.
 
     Plain words go through the tokenizer many at a time and are told apart by those marks.
     """

@@ -9,7 +9,6 @@ tokens into groups.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Callable
 
@@ -22,6 +21,7 @@ from eventide.llm.arrays import expand, pieces, ranges, squeeze, text_bytes
 from eventide.llm.chunks import ChunkEncoder, flat, tokenizer
 
 SHARE = 512
+PIECE_BYTES = 1 << 20
 SLICE = 1 << 20
 """Tokens of A that are merged at once; a longer text is merged slice by slice."""
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -187,9 +187,8 @@ class Aligner:
         return *totals, groups, writers, *links
 
 
-@functools.cache
 def aligner(a_path: str, b_path: str) -> Aligner:
-    """A worker's aligner of a byte-level tokenizer file and a SentencePiece model."""
+    """An aligner of a byte-level tokenizer file and a SentencePiece model."""
     return Aligner(byte_tokens(a_path), piece_tokens(b_path))
 
 
@@ -208,8 +207,10 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, root: str, doc_id: s
     spark = docs.sparkSession
 
     def align(batches):
-        for part in pieces(batches, 1):
-            n_a, n_b, groups, writers, a, b = aligner(a_path, b_path)(part.column(1))
+        tokens = None
+        for part in pieces(batches, 1, PIECE_BYTES):
+            tokens = tokens or aligner(a_path, b_path)
+            n_a, n_b, groups, writers, a, b = tokens(part.column(1))
             pairs, link, met = np.unique(a.astype(np.int64) << 32 | b, return_inverse=True, return_counts=True)
             row = {"docs": [{"doc_id": d, "n_a": x, "n_b": y, "n_groups": n, "groups_sha256": w.hexdigest() if w else ""}
                             for d, x, y, n, w in zip(part.column(0).to_pylist(), n_a.tolist(), n_b.tolist(), groups.tolist(), writers)],

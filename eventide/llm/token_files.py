@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.arrays import Words, pieces, text_bytes
-from eventide.llm.chunks import word_encoder
+from eventide.llm.arrays import SPACED_LOWER, Words, pieces, text_bytes
+from eventide.llm.chunks import tokenizer, word_encoder, word_parts
 
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 18
 """Ids after which a block ends; a longer document forms a block of its own."""
-BLOCKS_PER_FILE = 32
+BLOCKS_PER_FILE = 48
 NO_ID = np.iinfo(np.int64).min
 
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -82,19 +82,29 @@ def read_blocks(content: bytes):
                unpack_numbers(coded[2], coded[3], ids))
 
 
+def number_type(tokenizer_path: str) -> str:
+    """The numpy name of the smallest unsigned numbers that hold all ids of a tokenizer file."""
+    return "<u2" if max(tokenizer(tokenizer_path).get_vocab().values()) < 1 << 16 else "<u4"
+
+
 def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids) of every row: its text's token ids and ``end_id``, as unsigned 32-bit numbers.
+    """(doc_id, ids) of every row: its text's token ids and ``end_id``, in numbers of ``number_type``.
 
-    The tokenizer must be one that drops white space and marks the ends of words, so that
-    each distinct word is encoded once. Null and empty texts have only the end.
+    The tokenizer must be one that drops white space, ignores case and marks the ends of
+    words, so that each distinct word is encoded once. Null and empty texts have only the end.
     """
+    kind = number_type(tokenizer_path)
+
     def run(batches):
+        encoder = None
         for part in pieces(batches, 1):
-            words = Words(part.column(1))
-            (ids, count), = word_encoder(tokenizer_path)(words.data, words.begins)
-            ends = np.append(0, np.cumsum(count))[words.ends]
-            stored = np.insert(ids, ends, end_id).astype("<u4")
-            edges = 4 * np.append(0, ends + np.arange(1, len(ends) + 1))
+            encoder = encoder or word_encoder(tokenizer_path)
+            words = Words(part.column(1), SPACED_LOWER)
+            edges, ends = word_parts(words)
+            (ids, count), = encoder(words.data, edges)
+            ends = np.append(0, np.cumsum(count))[ends]
+            stored = np.insert(ids, ends, end_id).astype(kind)
+            edges = stored.itemsize * np.append(0, ends + np.arange(1, len(ends) + 1))
             yield pa.RecordBatch.from_arrays([part.column(0), pa.Array.from_buffers(pa.large_binary(), len(ends), [
                 None, pa.py_buffer(edges), pa.py_buffer(stored)]).cast(pa.binary())], names=["doc_id", "ids"])
 
@@ -102,12 +112,12 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, doc_id: str
         run, "doc_id long, ids binary")
 
 
-def _id_counts(ids: DataFrame) -> DataFrame:
+def _id_counts(ids: DataFrame, kind: str) -> DataFrame:
     """(id, count) over the whole corpus; each task sends one row for each id that it met."""
     def run(batches):
         total = np.zeros(0, np.int64)
         for part in pieces(batches):
-            met = np.bincount(text_bytes(part.column(0))[0].view("<u4"), minlength=len(total))
+            met = np.bincount(text_bytes(part.column(0))[0].view(kind), minlength=len(total))
             met[:len(total)] += total
             total = met
         at = np.flatnonzero(total)
@@ -116,15 +126,16 @@ def _id_counts(ids: DataFrame) -> DataFrame:
     return ids.select("ids").mapInArrow(run, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
-def write_token_files(ids: DataFrame, root: str, block_ids: int = BLOCK_IDS, blocks_per_file: int = BLOCKS_PER_FILE) -> None:
+def write_token_files(ids: DataFrame, root: str, kind: str = "<u4", block_ids: int = BLOCK_IDS, blocks_per_file: int = BLOCKS_PER_FILE) -> None:
     """Write (doc_id, ids) to files under ``root``, by document id; rows without one come last.
 
+    ``kind`` is the numpy name of the numbers that ``ids`` joins.
     ``ids`` is read three times and should be a stored table. The ids must come from a
     vocabulary: its used part is sent to every task. Rows with equal ids stay, in the
     order of a fingerprint of their tokens.
     """
     spark = ids.sparkSession
-    _id_counts(ids).orderBy(F.desc("count"), "id").coalesce(1).write.parquet(f"{root}/ranks")
+    _id_counts(ids, kind).orderBy(F.desc("count"), "id").coalesce(1).write.parquet(f"{root}/ranks")
     by_rank = read_ranks(spark, root)
     rank = np.zeros(int(by_rank.max(initial=-1)) + 1, np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
@@ -136,11 +147,12 @@ def write_token_files(ids: DataFrame, root: str, block_ids: int = BLOCK_IDS, blo
             doc_ids, lengths, ranked = (np.concatenate(x) for x in zip(*held))
             return pa.RecordBatch.from_arrays([pa.array([write_block(doc_ids, lengths, ranked)], pa.binary())], names=["block"])
 
-        for part in pieces(batches, 1, 4 * block_ids):
+        for part in pieces(batches, 1, block_ids):
             stored, begins = text_bytes(part.column(1))
             doc_ids = part.column(0).fill_null(int(NO_ID)).to_numpy()
-            held.append((doc_ids, np.diff(begins) // 4, rank[stored.view("<u4")]))
-            size += len(stored) // 4
+            stored = stored.view(kind)
+            held.append((doc_ids, np.diff(begins) // stored.itemsize, rank[stored]))
+            size += len(stored)
             if size >= block_ids:
                 yield block()
                 held, size = [], 0

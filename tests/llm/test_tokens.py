@@ -58,7 +58,7 @@ def test_numbers_survive_packing(numbers):
 def test_token_files_hold_every_document_in_order(spark, texts):
     path, root = vocabulary("word_bpe_49k.json"), scratch_dir(spark, "token-files")
     token_files.encode_words(frame(spark, texts), path, end_id=1).write.parquet(f"{root}/encoded")
-    token_files.write_token_files(spark.read.parquet(f"{root}/encoded"), root, block_ids=100, blocks_per_file=2)
+    token_files.write_token_files(spark.read.parquet(f"{root}/encoded"), root, "<u2", block_ids=100, blocks_per_file=2)
     found = [(r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_token_files(spark, root).collect()]
     table = tokenizer(path)
     wanted = [(i, table.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in texts]
@@ -78,7 +78,7 @@ def test_token_files_of_an_empty_table(spark):
 
 
 def test_forgetting_words_changes_no_ids():
-    encoder = word_encoder.__wrapped__(vocabulary("word_bpe_49k.json"))
+    encoder = word_encoder(vocabulary("word_bpe_49k.json"))
     data = np.frombuffer(b"oneTwo,oneTwo", np.uint8)
     first = encoder(data, np.array([0, 3, 7, 10, 13]))
     encoder.remembered = 1
