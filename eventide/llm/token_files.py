@@ -5,21 +5,24 @@ fit into one byte. A rank takes one to four bytes. Their numbers stand apart, tw
 each, in control bytes; reading looks the sizes up in a table of all 256 control bytes
 and gathers all ranks at once.
 
-A file is a sequence of blocks of whole documents, each followed by a line feed:
+A file is a sequence of blocks of whole documents, each followed by ``MARK``:
 
-    4 x int64   documents, ids, data bytes of the lengths, data bytes of the ranks
+    6 x int64   part, ids before the block in its part, documents, ids, data bytes of the
+                lengths, data bytes of the ranks
     int64 each  document ids (the least int64: no id)
     coded       ids of each document: control bytes, then data bytes
     coded       ranks of all ids: control bytes, then data bytes
 
-All numbers are little-endian. Beside the files stand two small tables: ``ranks`` (id,
-count) and ``index`` (part, file, start: the ids in all files before it).
+All numbers are little-endian. The parts, one for each writing task, follow one another
+in the order of the documents. Beside the files stand two small tables: ``ranks`` (id,
+count) and ``parts`` (part, start: the ids in all parts before it).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +31,8 @@ from eventide.llm.chunks import tokenizer, word_encoder, word_parts
 
 BLOCK_IDS = 1 << 18
 """Ids after which a block ends; a longer document forms a block of its own."""
-BLOCKS_PER_FILE = 48
+MARK = "\0end of block 0f6f7a1c-5f0e-4b3e-9d51-9f3d6a2f7c44\0"
+"""Ends a block. Coded numbers contain these 51 bytes as good as never."""
 NO_ID = np.iinfo(np.int64).min
 
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -57,29 +61,25 @@ def unpack_numbers(control: np.ndarray, data: np.ndarray, count: int) -> np.ndar
     return numbers
 
 
-def write_block(doc_ids: np.ndarray, lengths: np.ndarray, ranked: np.ndarray) -> bytes:
+def write_block(part: int, before: int, doc_ids: np.ndarray, lengths: np.ndarray, ranked: np.ndarray) -> bytes:
     sizes, codes = pack_numbers(lengths), pack_numbers(ranked)
-    head = np.array([len(doc_ids), len(ranked), len(sizes[1]), len(codes[1])], "<i8")
+    head = np.array([part, before, len(doc_ids), len(ranked), len(sizes[1]), len(codes[1])], "<i8")
     return b"".join((head.tobytes(), doc_ids.astype("<i8").tobytes(), *sizes, *codes))
 
 
-def block_heads(content: np.ndarray):
-    """(where it begins, documents, ids, data bytes of lengths, data bytes of ranks) of each block of a file."""
-    at = 0
-    while at < len(content):
-        docs, ids, sizes, codes = (int(x) for x in content[at:at + 32].view("<i8"))
-        yield at + 32, docs, ids, sizes, codes
-        at += 32 + 8 * docs + -(-docs // 4) + sizes + -(-ids // 4) + codes + 1
+def read_head(block) -> list[int]:
+    """Part, ids before, documents, ids, data bytes of lengths and of ranks."""
+    return np.frombuffer(block, "<i8", 6).tolist()
 
 
-def read_blocks(content: bytes):
-    """(document ids, lengths, ranks) of each block of a file."""
-    content = np.frombuffer(content, np.uint8)
-    for at, docs, ids, sizes, codes in block_heads(content):
-        edges = np.cumsum([at, 8 * docs, -(-docs // 4), sizes, -(-ids // 4), codes])
-        doc_ids, *coded = (content[a:b] for a, b in zip(edges, edges[1:]))
-        yield (np.frombuffer(doc_ids.tobytes(), "<i8"), unpack_numbers(coded[0], coded[1], docs),
-               unpack_numbers(coded[2], coded[3], ids))
+def read_block(block) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
+    """Part, ids before the block in its part, document ids, lengths and ranks."""
+    part, before, docs, ids, sizes, codes = read_head(block)
+    edges = np.cumsum([48, 8 * docs, -(-docs // 4), sizes, -(-ids // 4), codes])
+    content = np.frombuffer(block, np.uint8)
+    doc_ids, *coded = (content[a:b] for a, b in zip(edges, edges[1:]))
+    return (part, before, np.frombuffer(doc_ids.tobytes(), "<i8"), unpack_numbers(coded[0], coded[1], docs),
+            unpack_numbers(coded[2], coded[3], ids))
 
 
 def number_type(tokenizer_path: str) -> str:
@@ -126,7 +126,7 @@ def _id_counts(ids: DataFrame, kind: str) -> DataFrame:
     return ids.select("ids").mapInArrow(run, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
-def write_token_files(ids: DataFrame, root: str, kind: str = "<u4", block_ids: int = BLOCK_IDS, blocks_per_file: int = BLOCKS_PER_FILE) -> None:
+def write_token_files(ids: DataFrame, root: str, kind: str = "<u4", block_ids: int = BLOCK_IDS) -> None:
     """Write (doc_id, ids) to files under ``root``, by document id; rows without one come last.
 
     ``kind`` is the numpy name of the numbers that ``ids`` joins.
@@ -141,11 +141,12 @@ def write_token_files(ids: DataFrame, root: str, kind: str = "<u4", block_ids: i
     rank[by_rank] = np.arange(len(by_rank))
 
     def run(batches):
-        held, size = [], 0
+        held, size, before = [], 0, 0
 
         def block():
-            doc_ids, lengths, ranked = (np.concatenate(x) for x in zip(*held))
-            return pa.RecordBatch.from_arrays([pa.array([write_block(doc_ids, lengths, ranked)], pa.binary())], names=["block"])
+            columns = (np.concatenate(x) for x in zip(*held))
+            written = write_block(TaskContext.get().partitionId(), before, *columns)
+            return pa.RecordBatch.from_arrays([pa.array([written], pa.binary())], names=["block"])
 
         for part in pieces(batches, 1, block_ids):
             stored, begins = text_bytes(part.column(1))
@@ -155,32 +156,29 @@ def write_token_files(ids: DataFrame, root: str, kind: str = "<u4", block_ids: i
             size += len(stored)
             if size >= block_ids:
                 yield block()
-                held, size = [], 0
+                held, size, before = [], 0, before + size
         if held:
             yield block()
 
     # The text writer puts bytes down as they are, and its commits survive lost tasks.
     (ids.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("ids")).select("doc_id", "ids")
      .mapInArrow(run, "block binary").select(F.col("block").cast("string").alias("value"))
-     .write.option("maxRecordsPerFile", blocks_per_file).text(f"{root}/ids"))
+     .write.option("lineSep", MARK).text(f"{root}/ids"))
 
-    def count(batches):
+    def ends(batches):
         for batch in batches:
-            for part, file, content in zip(*batch.columns):
-                found = sum(ids for _, _, ids, _, _ in block_heads(np.frombuffer(content.as_buffer(), np.uint8)))
-                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()]), pa.array([file.as_py()]), pa.array([found])],
-                                                 names=["part", "file", "ids"])
+            heads = [read_head(h.as_buffer()) for h in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array([h[0] for h in heads], pa.int64()),
+                                              pa.array([h[1] + h[3] for h in heads], pa.int64())], names=["part", "ids"])
 
-    before = F.sum("ids").over(Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1))
-    (_files(spark, root).mapInArrow(count, "part long, file long, ids long")
-     .select("part", "file", F.coalesce(before, F.lit(0)).alias("start")).write.parquet(f"{root}/index"))
+    parts = (_blocks(spark, root).select(F.substring("block", 1, 48)).mapInArrow(ends, "part long, ids long")
+             .groupBy("part").agg(F.max("ids").alias("ids")))
+    before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts.select("part", F.coalesce(before, F.lit(0)).alias("start")).write.parquet(f"{root}/parts")
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    """(part, file, content); both numbers together give the files' order."""
-    name = F.regexp_extract("path", r"part-(\d+)-", 1), F.regexp_extract("path", r"-c(\d+)[^/]*$", 1)
-    return spark.read.format("binaryFile").load(f"{root}/ids").select(
-        name[0].cast("long").alias("part"), name[1].cast("long").alias("file"), "content")
+def _blocks(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("lineSep", MARK).text(f"{root}/ids").select(F.col("value").cast("binary").alias("block"))
 
 
 def read_ranks(spark: SparkSession, root: str) -> np.ndarray:
@@ -196,19 +194,17 @@ def read_token_files(spark: SparkSession, root: str) -> DataFrame:
     little-endian numbers.
     """
     by_rank = read_ranks(spark, root).astype("<u4")
+    starts = {r.part: r.start for r in spark.read.parquet(f"{root}/parts").collect()}
 
     def run(batches):
         for batch in batches:
-            for start, content in zip(*batch.columns):
-                start = start.as_py()
-                for doc_ids, lengths, ranked in read_blocks(content.as_buffer()):
-                    ends = np.cumsum(lengths)
-                    found = pa.Array.from_buffers(pa.binary(), len(ends), [
-                        None, pa.py_buffer(np.append(0, 4 * ends).astype(np.int32)), pa.py_buffer(by_rank[ranked])])
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(start + ends - lengths), found],
-                        names=["doc_id", "start", "ids"])
-                    start += int(ends[-1])
-
-    return (_files(spark, root).join(spark.read.parquet(f"{root}/index"), ["part", "file"])
-            .select("start", "content").mapInArrow(run, "doc_id long, start long, ids binary"))
+            for block in batch.column(0):
+                part, before, doc_ids, lengths, ranked = read_block(block.as_buffer())
+                ends = np.cumsum(lengths)
+                found = pa.Array.from_buffers(pa.binary(), len(ends), [
+                    None, pa.py_buffer(np.append(0, 4 * ends).astype(np.int32)), pa.py_buffer(by_rank[ranked])])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(starts[part] + before + ends - lengths), found],
+                    names=["doc_id", "start", "ids"])
+
+    return _blocks(spark, root).mapInArrow(run, "doc_id long, start long, ids binary")

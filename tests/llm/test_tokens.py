@@ -55,10 +55,23 @@ def test_numbers_survive_packing(numbers):
     assert found.tolist() == numbers
 
 
-def test_token_files_hold_every_document_in_order(spark, texts):
+@pytest.fixture
+def small_splits(spark):
+    """Several small parts, and splits so small that blocks lie across their edges."""
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_token_files_hold_every_document_in_order(spark, texts, small_splits):
     path, root = vocabulary("word_bpe_49k.json"), scratch_dir(spark, "token-files")
     token_files.encode_words(frame(spark, texts), path, end_id=1).write.parquet(f"{root}/encoded")
-    token_files.write_token_files(spark.read.parquet(f"{root}/encoded"), root, "<u2", block_ids=100, blocks_per_file=2)
+    token_files.write_token_files(spark.read.parquet(f"{root}/encoded"), root, "<u2", block_ids=100)
+    assert spark.read.parquet(f"{root}/parts").count() > 1
     found = [(r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_token_files(spark, root).collect()]
     table = tokenizer(path)
     wanted = [(i, table.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in texts]
@@ -67,7 +80,6 @@ def test_token_files_hold_every_document_in_order(spark, texts):
     order = [i for i, _, _ in found]
     assert order == sorted(order, key=lambda i: (i is None, i))
     assert [s for _, s, _ in found] == [0, *np.cumsum([len(x) for _, _, x in found])[:-1].tolist()]
-    assert spark.read.parquet(f"{root}/index").count() > 3
 
 
 def test_token_files_of_an_empty_table(spark):
