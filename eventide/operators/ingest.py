@@ -32,20 +32,29 @@ def _required_string(v: Column, name: str) -> Column:
              .when(kind != "STRING", F.lit(f"{name}: expected a string")))
 
 
-def validate(payloads: DataFrame, body_col: str = "body") -> DataFrame:
+# An object may give a key twice; its last value counts, as in the record log's decoding.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def validate(payloads: DataFrame, body_col: str = "body", max_ahead: str | None = None) -> DataFrame:
     """Add ``accepted``, ``reject_field``, ``reason`` and the parsed event fields.
 
+    ``max_ahead`` (such as "1 day") rejects events timed further than that after
+    ``received_at``: one such event would make all later traffic late for the watermark.
+
     Parsed columns (``event_id``, ``user_id``, ``event_type``, ``source``,
     ``event_time``, ``metadata``) are the normalised event for accepted rows:
     strings unchanged, time as a UTC instant, metadata ``{}`` when absent and
     ``event_id`` null when absent, null or empty. Input columns are kept.
     """
+    payloads.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
     body = F.col(body_col)
     parsed = payloads.withColumn("_p", parse_json(body, _BODY_SCHEMA))
     p = F.col("_p")
     is_object = p.isNotNull()
     event_time = ingest_event_time(p["event_time"])
     time_kind = variant_type(p["event_time"])
+    too_far = F.lit(False) if max_ahead is None else event_time > F.col("received_at") + F.expr(f"INTERVAL {max_ahead}")
     id_kind = variant_type(p["event_id"])
     meta_kind = variant_type(p["metadata"])
     meta_values = F.try_variant_get(p["metadata"], "$", "map<string,variant>")
@@ -59,7 +68,8 @@ def validate(payloads: DataFrame, body_col: str = "body") -> DataFrame:
         "source": _required_string(p["source"], "source"),
         "event_time": (F.when(p["event_time"].isNull(), F.lit("event_time: missing"))
                         .when(time_kind == "VOID", F.lit("event_time: null"))
-                        .when(event_time.isNull(), F.lit("event_time: not a readable instant"))),
+                        .when(event_time.isNull(), F.lit("event_time: not a readable instant"))
+                        .when(too_far, F.lit("event_time: too far ahead"))),
         "event_id": F.when(p["event_id"].isNotNull() & ~id_kind.isin("VOID", "STRING"),
                            F.lit("event_id: expected a string")),
         "metadata": (F.when(p["metadata"].isNull(), F.lit(None))

@@ -68,12 +68,50 @@ def compact(spark: SparkSession, table: str, new_root: str, max_files: int = 4)
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, len(specs) * max_files))
     write_partitioned(df.select("*", salt).repartition(tasks, PARTITION_COLUMN, "_salt").drop("_salt"), new_root)
     for spec in specs:
-        spark.sql(f"ALTER TABLE {table} PARTITION ({_spec_literal(spec)}) "
-                  f"SET LOCATION '{new_root}/{spec}'")
+        _switch(spark, table, spec, f"{new_root}/{spec}")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def _switch(spark: SparkSession, table: str, spec: str, folder: str) -> None:
+    """Let a partition's readers move to another folder, with one catalog update."""
+    spark.sql(f"ALTER TABLE {table} PARTITION ({_spec_literal(spec)}) SET LOCATION '{folder}'")
+
+
+def _location(spark: SparkSession, table: str, spec: str) -> str:
+    described = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({_spec_literal(spec)})")
+    return described.filter("col_name = 'Location'").select("data_type").first()[0]
+
+
+def erase_users(spark: SparkSession, table: str, users: DataFrame, new_root: str, own: fs.OwnFolders) -> list[str]:
+    """Erase all events of the given ``user_id`` values from a registered date-partitioned table.
+
+    Only the partitions that hold such events are rewritten, to ``new_root``; each is then
+    switched to its new folder, so readers see it before or after the erasure. Ids compare
+    exactly, and rows without one stay. Returns the folders that still hold erased events
+    and must be deleted by the deployment; those that this run made are removed at once.
+    """
+    events, users = spark.table(table), users.select("user_id")
+    days = [r[0] for r in events.join(users, "user_id", "left_semi").select(PARTITION_COLUMN).distinct().collect()]
+    if not days:
+        return []
+    dated = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
+    touched = events.filter(dated | F.col(PARTITION_COLUMN).isNull() if None in days else dated)
+    rest = touched.join(users, "user_id", "left_anti").select(*events.columns)
+    write_partitioned(rest.hint("rebalance", PARTITION_COLUMN), new_root)
+    left = []
+    for day in days:
+        spec = f"{PARTITION_COLUMN}={HIVE_NULL_PARTITION if day is None else day.isoformat()}"
+        if not fs.exists(spark, f"{new_root}/{spec}"):
+            spark.createDataFrame([], events.drop(PARTITION_COLUMN).schema).write.parquet(f"{new_root}/{spec}")
+        old = _location(spark, table, spec)
+        _switch(spark, table, spec, f"{new_root}/{spec}")
+        if not own.remove(old):
+            left.append(old)
+    spark.catalog.refreshTable(table)
+    return left
+
+
 def _date_range(spark: SparkSession, bronze: DataFrame, start_date, end_date) -> tuple[date, date]:
     if start_date is None or end_date is None:
         lo, hi = bronze.agg(F.min(PARTITION_COLUMN), F.max(PARTITION_COLUMN)).first()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import activity, changelog, quality, windows
+from eventide.operators import activity, changelog, engagement, quality, windows
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
 
@@ -167,3 +167,52 @@ SELECT CAST(event_time AS DATE) AS day, source, count(*) AS events,
        count(DISTINCT CASE WHEN user_id IS NOT NULL AND NOT regexp_matches(user_id, '^\\s*$') THEN user_id END) AS users
 FROM bronze_events WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+
+def session_metrics(spark, tables_dir, gap=engagement.SESSION_GAP):
+    """Sessions per user, split where more than ``gap`` passes without an event."""
+    return engagement.session_metrics(_bronze(spark, tables_dir), gap)
+
+
+SESSION_METRICS_SQL = f"""
+WITH e AS (SELECT user_id, event_time, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS before
+           FROM bronze_events WHERE {_ACTIVE}),
+n AS (SELECT *, sum(CASE WHEN event_time - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+                OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM e),
+s AS (SELECT user_id, session, count(*) AS events, (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000000 AS seconds
+      FROM n GROUP BY 1, 2)
+SELECT user_id, count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events, avg(events) AS avg_events,
+       avg(seconds) AS avg_seconds, max(seconds) AS max_seconds
+FROM s GROUP BY 1
+"""
+
+
+def conversion_funnel(spark, tables_dir, steps=engagement.FUNNEL):
+    """Daily funnel: how many users get how far through ``steps``, in order."""
+    return engagement.conversion_funnel(_bronze(spark, tables_dir), steps)
+
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH e AS (SELECT user_id, CAST(event_time AS DATE) AS day, event_time AS t, event_type FROM bronze_events WHERE {_ACTIVE}),
+s1 AS (SELECT user_id, day, min(t) AS t FROM e WHERE event_type = 'view' GROUP BY 1, 2),
+s2 AS (SELECT user_id, day, min(e.t) AS t FROM e JOIN s1 USING (user_id, day) WHERE event_type = 'click' AND e.t >= s1.t GROUP BY 1, 2),
+s3 AS (SELECT user_id, day, min(e.t) AS t FROM e JOIN s2 USING (user_id, day) WHERE event_type = 'purchase' AND e.t >= s2.t GROUP BY 1, 2),
+u AS (SELECT day, 1 AS step, 'view' AS event_type, count(*) AS users FROM s1 GROUP BY 1
+      UNION ALL SELECT day, 2, 'click', count(s2.t) FROM s1 LEFT JOIN s2 USING (user_id, day) GROUP BY 1
+      UNION ALL SELECT day, 3, 'purchase', count(s3.t) FROM s1 LEFT JOIN s3 USING (user_id, day) GROUP BY 1)
+SELECT *, users / max(users) OVER (PARTITION BY day) AS share FROM u
+"""
+
+
+def retention_cohorts(spark, tables_dir):
+    """Users by first active day, and how many are active again each number of days later."""
+    return engagement.retention_cohorts(_bronze(spark, tables_dir))
+
+
+RETENTION_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day FROM bronze_events WHERE {_ACTIVE}),
+f AS (SELECT user_id, min(day) AS cohort_day FROM a GROUP BY 1),
+c AS (SELECT cohort_day, count(*) AS cohort_users FROM f GROUP BY 1)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS users, any_value(cohort_users) AS cohort_users
+FROM a JOIN f USING (user_id) JOIN c USING (cohort_day) GROUP BY 1, 2
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans import index_store
+from eventide.plans import index_compaction as index_compaction_job
+from eventide.plans import index_store, snapshots
 from eventide.session import scratch_dir, use_utc
+from eventide.sources import fs
 from eventide.sources.tables import read_table
 
 
@@ -47,6 +49,24 @@ FROM index_changelog GROUP BY window_start, event_type
 """
 
 
+def index_compaction(spark, tables_dir):
+    """Store the documents of all write attempts, then compact the table to those of each batch's last commit."""
+    use_utc(spark)
+    attempts, commits = (read_table(spark, tables_dir, t) for t in ("index_attempts", "index_commits"))
+    own = fs.OwnFolders(spark)
+    root = own.new(scratch_dir(spark, "index-attempts"))
+    index_compaction_job.store(attempts, root)
+    index_compaction_job.compact(spark, root, attempts.schema, commits, own)
+    return snapshots.read(spark, root, attempts.schema)
+
+
+INDEX_COMPACTION_SQL = """
+SELECT a.* FROM index_attempts a
+JOIN (SELECT batch_id, arg_max(attempt_id, (committed_at, attempt_id)) AS attempt_id FROM index_commits GROUP BY batch_id) c
+  USING (batch_id, attempt_id)
+"""
+
+
 def index_bulk_ndjson(spark, tables_dir):
     """Bulk-index NDJSON lines per batch: an action line and a document line per document."""
     return index_store.bulk_lines(_index(spark, tables_dir))

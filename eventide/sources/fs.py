@@ -66,3 +66,47 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file."""
+    fs_, p = _fs_path(spark, path)
+    source = fs_.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``; none if it does not exist."""
+    fs_, p = _fs_path(spark, folder)
+    return [status.getPath().getName() for status in fs_.listStatus(p)] if fs_.exists(p) else []
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, with its file system."""
+    fs_, p = _fs_path(spark, path)
+    return fs_.makeQualified(p).toString()
+
+
+class OwnFolders:
+    """The folders that one run of a job has made, which alone it may remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def new(self, folder: str) -> str:
+        """Claim a folder that does not exist yet."""
+        if exists(self._spark, folder):
+            raise FileExistsError(folder)
+        self._made.add(qualified(self._spark, folder))
+        return folder
+
+    def remove(self, path: str) -> bool:
+        """Remove ``path`` with all it holds if it lies in a folder of this run; otherwise leave it and return False."""
+        full = qualified(self._spark, path)
+        if ".." in full.split("/") or not any(f"{full}/".startswith(f"{f}/") for f in self._made):
+            return False
+        fs_, p = _fs_path(self._spark, full)
+        return bool(fs_.delete(p, True))

@@ -1,10 +1,14 @@
-"""The streaming job: one decoded record stream feeding three sinks.
+"""The streaming job: one decoded record stream feeding several sinks.
 
 * bronze: every decoded record, date-partitioned Parquet, appended as is;
 * silver: final per-minute counts under a two-minute watermark, appended
   once per window (append mode), date-partitioned Parquet;
 * index: running per-minute counts of every group a micro-batch changed
-  (update mode), written per micro-batch into the batch-keyed changelog.
+  (update mode), written per micro-batch into the batch-keyed changelog;
+* current (on request): the same counts in a table with one row per window and
+  type, which serves metrics without the changelog;
+* counts_once (on request): silver's counts, but with each event counted once
+  however often the log delivers it.
 
 Each sink has its own checkpoint, so each restarts independently and a
 restart neither loses nor repeats committed micro-batches. The file sinks
@@ -15,7 +19,9 @@ can disagree on what arrived late.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import functools
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,13 +30,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.decode import decode, with_event_date
-from eventide.operators.windows import WATERMARK_DELAY, flatten_window, minute_counts
-from eventide.plans import index_store
-from eventide.schemas import BRONZE, EVENT_FIELDS, SILVER
+from eventide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, flatten_window, minute_counts, window_counts
+from eventide.plans import change_table, index_store
+from eventide.schemas import BRONZE, EVENT_FIELDS, INDEX, SILVER
 
 SINKS = ("bronze", "silver", "index")
-# Read what is there, then stop. A live job passes e.g. {"processingTime": "10 seconds"}.
+# Read what is there, then stop.
 AVAILABLE_NOW = {"availableNow": True}
+# Look for new records again and again; see ``run_until``.
+LIVE = {"processingTime": "1 second"}
+# The current-count table's key. End and date follow from the start; as key columns, filters on them reach the files.
+CURRENT_KEY = ["date", "window_start", "window_end", "event_type"]
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +50,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a single machine Hadoop's default file system starts a process for every file it creates, to set its mode;
+# a micro-batch creates dozens of files. These settings leave that out. Other file systems are not affected.
+LOCAL_SETTINGS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "spark.sql.streaming.checkpointFileManagerClass":
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+}
 
 
 @dataclass(frozen=True)
@@ -89,24 +107,92 @@ def start_index(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE
             .start())
 
 
+def start_current(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW,
+                  delay: str = WATERMARK_DELAY) -> StreamingQuery:
+    counts = flatten_window(minute_counts(events.withWatermark("event_time", delay)))
+    return (counts.writeStream.outputMode("update")
+            .foreachBatch(change_table.writer(paths.table("current"), CURRENT_KEY))
+            .option("checkpointLocation", paths.checkpoint("current"))
+            .trigger(**trigger)
+            .start())
+
+
+def start_counts_once(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW,
+                      delay: str = WATERMARK_DELAY) -> StreamingQuery:
+    """Final counts of distinct events: records with equal id, time and type are deliveries of one event.
+
+    Records without an id are an event each. Deliveries are told apart within their
+    window, so their ids leave the state when the watermark passes the window's end.
+    """
+    position = F.when(F.col("event_id").isNull(), F.struct("kafka_partition", "offset"))
+    deliveries = (events.filter(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+                  .select(F.window("event_time", WINDOW_SIZE).alias("window"), "event_type",
+                          F.unix_micros("event_time").alias("at"), "event_id", position.alias("position")))
+    counts = (deliveries.dropDuplicates(["window", "event_type", "at", "event_id", "position"])
+              .groupBy("window", "event_type").agg(F.count(F.lit(1)).alias("event_count"))
+              .withColumn("date", F.to_date("window.start")))
+    return (counts.writeStream.format("parquet").outputMode("append")
+            .partitionBy("date")
+            .option("checkpointLocation", paths.checkpoint("counts_once"))
+            .trigger(**trigger)
+            .start(paths.table("counts_once")))
+
+
+STARTERS = {"bronze": start_bronze, "silver": start_silver, "index": start_index, "current": start_current,
+            "counts_once": start_counts_once}
+
+
+def _stop_all(queries: Sequence[StreamingQuery]) -> None:
+    for q in queries:
+        if q.isActive:
+            q.stop()
+
+
+def _raise_failure(queries: Sequence[StreamingQuery]) -> None:
+    for q in queries:
+        if not q.isActive and q.exception() is not None:
+            raise q.exception()
+
+
+def run_until(queries: Sequence[StreamingQuery], stopping: Callable[[], bool], poll_seconds: float = 1.0) -> None:
+    """Keep live queries running until ``stopping()`` is true, then stop them without losing anything that is due.
+
+    Before they stop, all records that have arrived are read and all windows that these
+    close are written. If a query fails at any time, the others are stopped and its error
+    is raised.
+    """
+    try:
+        while not stopping():
+            _raise_failure(queries)
+            queries[0].awaitTermination(poll_seconds)
+        with ThreadPoolExecutor(len(queries)) as pool:
+            rest = {pool.submit(q.processAllAvailable) for q in queries}
+            while rest:
+                done, rest = wait(rest, poll_seconds, FIRST_EXCEPTION)
+                try:
+                    for finished in done:
+                        finished.result()
+                    _raise_failure(queries)
+                except Exception:
+                    _stop_all(queries)  # also ends the waits of the pool
+                    raise
+    finally:
+        _stop_all(queries)
+    _raise_failure(queries)
+
+
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
     """Wait until every query has finished; if one fails, stop the others and raise its error."""
     try:
         while True:
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
+            _raise_failure(queries)
             active = [q for q in queries if q.isActive]
             if not active:
-                for q in queries:
-                    if q.exception() is not None:
-                        raise q.exception()
+                _raise_failure(queries)
                 return
             active[0].awaitTermination(poll_seconds)
     except Exception:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        _stop_all(queries)
         raise
 
 
@@ -129,7 +215,7 @@ def stream_settings(spark: SparkSession, partitions: int = STATE_PARTITIONS,
     a restart keeps those of its checkpoint). RocksDB state is used unless the
     session chose a state store.
     """
-    settings = dict(STREAM_SETTINGS)
+    settings = STREAM_SETTINGS | (LOCAL_SETTINGS if spark.sparkContext.master.startswith("local") else {})
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true" if no_data_batches else "false"
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
@@ -156,16 +242,14 @@ def start(records: DataFrame, paths: JobPaths, sinks: Sequence[str] = SINKS, tri
     the watermark, so a later restart continues exactly where an uninterrupted
     run would be. ``partitions`` is passed to ``stream_settings``.
     """
-    starters = {"bronze": start_bronze, "silver": start_silver, "index": start_index}
     events = decoded_events(records)
     queries: list[StreamingQuery] = []
     try:
         with stream_settings(records.sparkSession, partitions, no_data_batches):
             for sink in sinks:
-                queries.append(starters[sink](events, paths, trigger))
+                queries.append(STARTERS[sink](events, paths, trigger))
     except Exception:
-        for q in queries:
-            q.stop()
+        _stop_all(queries)
         raise
     return queries
 
@@ -180,9 +264,9 @@ def read_bronze(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return spark.read.schema(BRONZE).parquet(paths.table("bronze")).select(*EVENT_FIELDS, "date")
 
 
-def read_silver(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    """Silver rows in flat form: window_start, window_end, event_type, event_count, date."""
-    return spark.read.schema(SILVER).parquet(paths.table("silver")).select(
+def read_silver(spark: SparkSession, paths: JobPaths, sink: str = "silver") -> DataFrame:
+    """Final counts in flat form: window_start, window_end, event_type, event_count, date."""
+    return spark.read.schema(SILVER).parquet(paths.table(sink)).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "event_type", "event_count", "date")
 
@@ -191,12 +275,30 @@ def read_index(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return index_store.read_index(spark, paths.table("index"))
 
 
+def read_current(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """One current count per window and type, with the last batch that changed it."""
+    return change_table.read(spark, paths.table("current"), INDEX).select(
+        "window_start", "event_type", "event_count", "window_end", "date", "batch_id")
+
+
+READERS = {"bronze": read_bronze, "silver": read_silver, "index": read_index}
+
+
 def sink_rows(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """Row count held by each sink."""
-    readers = {"bronze": read_bronze, "silver": read_silver, "index": read_index}
-    parts = [readers[s](spark, paths).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(s).alias("sink"), "rows") for s in SINKS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, (
+        READERS[s](spark, paths).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(s).alias("sink"), "rows") for s in SINKS))
+
+
+def compare_counts(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """Per window and type: events landed in bronze, silver's final count and the index's greatest count.
+
+    A count is null where the sink has none. Each sink is reduced before the three meet in
+    one aggregation, in which null types agree.
+    """
+    landed = window_counts(read_bronze(spark, paths))
+    counts = {"landed": landed, "final_count": read_silver(spark, paths), "index_count": read_index(spark, paths)}
+    rows = functools.reduce(DataFrame.unionByName, (
+        df.select("window_start", "event_type", *((F.col("event_count") if c == name else F.lit(None).cast("long")).alias(c) for c in counts))
+        for name, df in counts.items()))
+    return rows.groupBy("window_start", "event_type").agg(*(F.max(c).alias(c) for c in counts))

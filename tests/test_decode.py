@@ -23,6 +23,9 @@ VALUES = [
     '{"event_time":"2024-03-04 09:31:53","source":true}',
     '{"event_time":"2024-03-04"}',
     '{}',
+    '{"event_id":"a"},"x":1',
+    '{"a":1},"value":{"event_id":"a"}',
+    '{"event_id":"a","metadata":{"k":"1","k":"2"}}',
 ]
 
 
@@ -41,6 +44,7 @@ def test_fields(decoded):
     assert d[3]["user_id"] == "7" and d[3]["metadata"] == {"k": "69", "n": '{"a":1}'}
     assert d[4]["event_time"] == datetime(2024, 1, 1)
     assert d[5]["event_id"] == "m" and d[5]["metadata"] is None
+    assert d[16]["metadata"] == {"k": "2"}
     assert d[10]["event_time"] is None and d[10]["event_type"] == " View"
     assert d[11]["event_time"] == datetime(2024, 3, 4, 9, 31, 53) and d[11]["source"] == "true"
     assert d[12]["event_time"] == datetime(2024, 3, 4)
@@ -48,14 +52,14 @@ def test_fields(decoded):
 
 def test_undecodable_rows_are_all_null(decoded):
     _, d = decoded
-    for i in (6, 7, 8, 9, 13):
+    for i in (6, 7, 8, 9, 13, 14, 15):
         assert all(d[i][f] is None for f in ("event_id", "event_type", "user_id", "source", "event_time", "metadata"))
 
 
 def test_malformed_plus_decodable_is_everything(spark, decoded):
     df, d = decoded
     bad = {r["offset"]: r for r in dec.malformed(df).collect()}
-    assert set(bad) == {6, 7, 8, 9, 13}
+    assert set(bad) == {6, 7, 8, 9, 13, 14, 15}
     assert bad[6]["raw"] == "{bad" and bad[9]["raw"] is None
     assert dec.with_event_date(dec.decode(df)).filter("offset = 0").first()["date"] == date(2024, 1, 2)
 

@@ -63,6 +63,13 @@ CASES = [
     ("scalar", '"text"', False, "body"),
     ("truncated", body()[:-5], False, "body"),
     ("trailing junk", body() + " x", False, "body"),
+    ("text that completes a wrapping object", body() + ',"x":1', False, "body"),
+    ("text that names its wrapper's parts", '{"a":1},"value":' + body(), False, "body"),
+    ("two objects", body() + "," + body(), False, "body"),
+    ("text that ends a wrapping array", body() + "],[" + body(), False, "body"),
+    ("nothing before a comma", "," + body(), False, "body"),
+    ("object with a trailing comma", body()[:-1] + ",}", False, "body"),
+    ("metadata with a repeated key", body(metadata=MISSING)[:-1] + ',"metadata":{"k":"1","k":"2"}}', True, None),
     ("empty", "", False, "body"),
     ("null body", None, False, "body"),
     ("first failure wins", body(user_id=7, event_time="nope"), False, "user_id"),
@@ -161,3 +168,18 @@ def test_filters_do_not_parse_again(spark):
     df = spark.createDataFrame([("{}",)], "body string")
     plan = ingest.normalize(ingest.validate(df), keep=["body"])._jdf.queryExecution().optimizedPlan().toString()
     assert not any("from_json" in line for line in plan.splitlines() if "Filter" in line)
+
+
+def test_repeated_metadata_keys_keep_their_last_value(checked):
+    row = checked[[c[0] for c in CASES].index("metadata with a repeated key")]
+    assert row["metadata"] == {"k": "2"}
+
+
+def test_events_too_far_ahead_are_rejected(spark):
+    received = datetime(2024, 1, 1, 10, 0, 10)
+    rows = [(1, received, body(event_time="2024-01-02T10:00:10Z")), (2, received, body(event_time="2024-01-02T10:00:11Z")),
+            (3, received, body(event_time="1970-01-01"))]
+    payloads = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, body string")
+    found = {r.request_id: r.reason for r in ingest.validate(payloads, max_ahead="1 day").collect()}
+    assert found == {1: None, 2: "event_time: too far ahead", 3: None}
+    assert ingest.validate(payloads).filter("accepted").count() == 3

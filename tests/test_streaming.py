@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,8 +194,82 @@ def test_staged_hours_have_equal_numbers_of_files(spark, small_log, tmp_path):
     staged = tmp_path / "staged"
     assert replay.stage_hourly(small_log, str(staged)) == len(BATCHES)
     assert len(list(staged.glob("hour-*.parquet"))) == len(BATCHES) * replay.FILES_PER_HOUR
+    assert replay.files_per_hour(small_log) == 1
     assert _same(replay.read_staged(spark, str(staged)), small_log)
 
 
 def test_keyed_table_is_empty_before_its_first_write(spark, tmp_path):
     assert stateful.read_keyed(spark, str(tmp_path / "none"), stateful.USER_ACTIVITY).count() == 0
+
+
+def test_current_counts_equal_the_changelogs_last_rows(spark, small_log, tmp_path):
+    staged, paths = str(tmp_path / "staged"), job.JobPaths(str(tmp_path / "job"))
+    replay.stage_hourly(small_log, staged, 1)
+    job.run(replay.record_stream(spark, staged, 1, 1), paths, sinks=["index", "current"], partitions=1)
+    last = {}
+    for row in sorted(job.read_index(spark, paths).collect(), key=lambda r: r.batch_id):
+        last[row.window_start, row.event_type] = (row.event_count, row.batch_id, row.date, row.window_end)
+    found = job.read_current(spark, paths).collect()
+    assert len(found) == len(last) == 5
+    assert {(r.window_start, r.event_type): (r.event_count, r.batch_id, r.date, r.window_end) for r in found} == last
+
+
+def _record(offset, hour, event_id, time, etype="click"):
+    body = {"event_id": event_id, "event_type": etype, "event_time": f"2024-01-01T{time}Z"}
+    return 0, offset, b"u", json.dumps(body).encode(), "events", datetime(2024, 1, 1, hour, 5)
+
+
+def test_redelivered_events_count_once_and_their_ids_are_forgotten(spark, tmp_path):
+    log = [_record(0, 10, "a", "10:00:10"), _record(1, 10, "a", "10:00:10"), _record(2, 10, "b", "10:00:10"),
+           _record(3, 10, None, "10:00:20"), _record(4, 10, None, "10:00:20"), _record(5, 10, "a", "10:00:11"),
+           _record(6, 11, "a", "10:00:10"), _record(7, 11, "c", "10:30:00", None), _record(8, 11, "c", "10:30:00"),
+           _record(9, 12, "d", "11:30:00"), _record(10, 13, "e", "12:30:00"), _record(11, 13, "a", "10:00:10"),
+           _record(12, 14, "f", "13:30:00")]
+    records = spark.createDataFrame(log, "kafka_partition int, offset bigint, key binary, value binary, topic string, kafka_ts timestamp")
+    staged, paths = str(tmp_path / "staged"), job.JobPaths(str(tmp_path / "job"))
+    replay.stage_hourly(records, staged, 1)
+    query, = job.start(replay.record_stream(spark, staged, 1, 1), paths, ["counts_once"], partitions=1)
+    job.await_all(spark, [query])
+    found = {(r.window_start.strftime("%H:%M"), r.event_type): r.event_count for r in job.read_silver(spark, paths, "counts_once").collect()}
+    assert found == {("10:00", "click"): 5, ("10:30", None): 1, ("10:30", "click"): 1, ("11:30", "click"): 1, ("12:30", "click"): 1}
+    remembered = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]]
+    assert max(remembered) <= 1  # only the open window's event
+
+
+def test_live_job_runs_until_stopped_and_writes_what_is_due(spark, records, tmp_path):
+    log, paths = str(tmp_path / "log"), job.JobPaths(str(tmp_path / "job"))
+    arrivals = replay.deliver(records, log, 3)
+    next(arrivals)
+    arrived = []
+
+    def stopping():
+        arrived.append(next(arrivals, None))
+        return arrived[-1] is None
+
+    job.run_until(job.start(replay.table_stream(spark, log), paths, trigger=job.LIVE, partitions=1), stopping)
+    assert arrived == [1, 2, None] and not spark.streams.active
+    assert _same(job.read_bronze(spark, paths), dec.with_event_date(dec.decode(records, keep=[])))
+    found = job.compare_counts(spark, paths).collect()
+    timed = dec.decode(records, keep=["kafka_ts"]).filter("event_time is not null").collect()
+    end = max(r.event_time for r in timed) - timedelta(minutes=2)
+    assert sum(r.landed for r in found) == len(timed)
+    for row in found:
+        closes = row.window_start + timedelta(minutes=1)
+        later = [r.kafka_ts for r in timed if r.event_time >= closes + timedelta(minutes=2)]
+        own = [r.kafka_ts for r in timed if row.window_start <= r.event_time < closes and r.event_type == row.event_type]
+        assert closes <= end or row.final_count is None
+        if not later or max(own) < min(later):
+            assert row.index_count == row.landed and row.final_count == (row.landed if closes <= end else None)
+
+
+@pytest.mark.parametrize("draining", [False, True])
+def test_live_job_stops_all_sinks_when_one_fails(spark, small_log, tmp_path, draining):
+    log, paths = str(tmp_path / "log"), job.JobPaths(str(tmp_path / "job"))
+    list(replay.deliver(small_log, log, 1))
+    stream = replay.table_stream(spark, log)
+    queries = job.start(stream, paths, ["bronze", "silver"], trigger=job.LIVE, partitions=1)
+    queries.append(stream.writeStream.foreachBatch(lambda batch, number: 1 / 0)
+                   .option("checkpointLocation", str(tmp_path / "failing")).start())
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        job.run_until(queries, stopping=lambda: draining)
+    assert not any(q.isActive for q in queries)
