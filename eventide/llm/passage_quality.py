@@ -8,13 +8,15 @@ bad passages can decide about a long document.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.arrays import ranges, text_bytes
 from eventide.llm.columns import add_text_columns
-from eventide.llm.sampling import labelled_sample, remainder
+from eventide.llm.sampling import remainder
 
 PASSAGE = 512
 PLACES = 512
@@ -93,10 +95,18 @@ class AttentionModel:
         return self
 
 
-def fit(labelled: DataFrame, per_label: int = 1500) -> AttentionModel:
-    """A model from at most ``per_label`` documents of each quality label (doc_id, text, quality)."""
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> AttentionModel:
+    """A model from the texts of at most ``per_label`` ids of each quality label.
+
+    The ids are chosen from ``labels`` (doc_id, quality) alone, the same ones each time;
+    only their texts are then read from ``docs``, and nothing else of it moves.
+    """
     import pyarrow as pa
-    sample = labelled_sample(labelled, "doc_id", "text", "quality", per_label)
+    known = labels.select("doc_id", "quality").dropna().distinct()
+    chosen = functools.reduce(DataFrame.unionAll, (
+        known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in (0, 1)))
+    sample = [(r.text, r.quality) for r in docs.join(F.broadcast(chosen), "doc_id").select("text", "quality").dropna()
+              .orderBy("text", "quality").toLocalIterator()]
     model = AttentionModel()
     if sample:
         x, begins = passages(pa.array([t for t, _ in sample], pa.string()))
@@ -112,7 +122,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     held_out = remainder("doc_id", 3) == 1
     docs = docs.select("doc_id", "text")
-    model = fit(docs.where(~held_out).join(labels.select("doc_id", "quality").dropna().distinct(), "doc_id"))
+    model = fit(docs, labels.where(~held_out))
 
     def start():
         def score(texts):
