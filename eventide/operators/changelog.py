@@ -92,3 +92,18 @@ def reconcile(bronze: DataFrame, silver: DataFrame, size: str = "1 minute") -> D
                     bc.cast("long").alias("bronze_count"), sc.cast("long").alias("silver_count"),
                     rows.cast("long").alias("silver_rows"), (bc - sc).cast("long").alias("diff"),
                     status.alias("status"))
+
+
+def expired_versions(versions: DataFrame, reads: DataFrame) -> DataFrame:
+    """Versions of keyed tables that a later committed one of the same date replaced and no open read sees.
+
+    Of each date a read sees the newest committed version up to its own number.
+    """
+    later = (Window.partitionBy("table_name", "date").orderBy("version_id")
+             .rowsBetween(1, Window.unboundedFollowing))
+    replaced = (versions.withColumn("replaced_by", F.min(F.when(F.col("committed"), F.col("version_id"))).over(later))
+                .filter(F.col("replaced_by").isNotNull()).alias("v"))
+    still_read = reads.filter(F.col("ended_at").isNull()).select("table_name", "version_id").distinct().alias("r")
+    seen = (F.col("v.committed") & (F.col("r.table_name") == F.col("v.table_name"))
+            & (F.col("r.version_id") >= F.col("v.version_id")) & (F.col("r.version_id") < F.col("v.replaced_by")))
+    return replaced.join(still_read, seen, "left_anti").select("version_id", "table_name", "date", "path")

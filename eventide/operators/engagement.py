@@ -1,4 +1,4 @@
-"""How users engage over time: sessions, conversion funnels and retention cohorts.
+"""How users engage over time: sessions, ways through the pages, conversion funnels and retention cohorts.
 
 Only rows with an event time and a known user count. No operator gathers a user's raw
 events in one task: they are first reduced to what the question needs of them.
@@ -41,6 +41,30 @@ def session_metrics(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
         F.avg("seconds").alias("avg_seconds"), F.max("seconds").alias("max_seconds"))
 
 
+def page_flow(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """How often a view of one page leads to a view of another within ``gap``, or nowhere (a null ``to_page``).
+
+    Equal views (user, time, id and page) count once; views of one time follow their ids,
+    then their pages. A view's successor lies in its own stretch of ``gap`` on the clock or
+    opens the next one. So each stretch is put in order by itself, with a copy of the view
+    that opens the next, and no task sorts all views of a busy user.
+    """
+    size = gap // timedelta(microseconds=1)
+    at = F.unix_micros("event_time")
+    views = (active_rows(events).filter((F.col("event_type") == "view") & F.col("metadata")["page"].isNotNull())
+             .select("user_id", at.alias("at"), "event_id", F.col("metadata")["page"].alias("page")).distinct()
+             .select("user_id", (F.col("at") - F.pmod("at", F.lit(size))).alias("stretch"), F.struct("at", "event_id", "page").alias("view")))
+    openings = views.groupBy("user_id", "stretch").agg(F.min("view").alias("view")).withColumn("stretch", F.col("stretch") - size)
+    following = F.lead("view").over(Window.partitionBy("user_id", "stretch").orderBy("view"))
+    moves = (views.withColumn("own", F.lit(True)).unionByName(openings.withColumn("own", F.lit(False)))
+             .withColumn("next", following).filter("own")
+             .select("user_id", F.col("view.page").alias("from_page"),
+                     F.when(F.col("next.at") - F.col("view.at") <= size, F.col("next.page")).alias("to_page")))
+    pairs = (moves.groupBy("from_page", "to_page", "user_id").agg(F.count(F.lit(1)).alias("moves"))
+             .groupBy("from_page", "to_page").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("users")))
+    return pairs.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
+
+
 def conversion_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
     """Per UTC day and step: users who did all steps up to it in order that day, and their share of those at step 1.
 

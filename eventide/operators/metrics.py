@@ -138,6 +138,15 @@ def _in_range(c: Column, start, end) -> Column:
     return cond
 
 
+def on_dates(index: DataFrame, start=None, end=None) -> DataFrame:
+    """Index rows whose date can hold windows in [start, end), so that other date partitions are not read."""
+    if start is not None:
+        index = index.filter(F.col("date") >= F.to_date(F.lit(start)))
+    if end is not None:
+        index = index.filter(F.col("date") <= F.to_date(F.lit(end)))
+    return index
+
+
 def search(latest: DataFrame, term: str | None, start=None, end=None) -> DataFrame:
     """Per-minute counts whose type has ``term`` as a token, within [start, end)."""
     return (latest

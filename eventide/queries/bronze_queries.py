@@ -216,3 +216,40 @@ c AS (SELECT cohort_day, count(*) AS cohort_users FROM f GROUP BY 1)
 SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS users, any_value(cohort_users) AS cohort_users
 FROM a JOIN f USING (user_id) JOIN c USING (cohort_day) GROUP BY 1, 2
 """
+
+
+def metadata_schema(spark, tables_dir):
+    """What the free-form metadata holds: keys per event type, how common they are, and their value types."""
+    return quality.metadata_schema(_bronze(spark, tables_dir))
+
+
+METADATA_SCHEMA_SQL = """
+WITH t AS (SELECT event_type, count(*) AS rows FROM bronze_events GROUP BY 1),
+e AS (SELECT event_type, unnest(map_entries(metadata), recursive := true) FROM bronze_events),
+k AS (SELECT event_type, "key" AS meta_key, count(*) AS events, count(DISTINCT "value") AS distinct_values,
+             bool_and("value" IN ('true', 'false')) AS is_boolean,
+             bool_and(regexp_full_match("value", '-?[0-9]+') AND TRY_CAST("value" AS BIGINT) IS NOT NULL) AS is_bigint,
+             bool_and(regexp_full_match("value", '-?[0-9]+(\\.[0-9]+)?')) AS is_double
+      FROM e GROUP BY 1, 2)
+SELECT k.event_type, meta_key, events, events / rows AS share, distinct_values,
+       CASE WHEN distinct_values = 0 THEN NULL WHEN is_boolean THEN 'boolean' WHEN is_bigint THEN 'bigint' WHEN is_double THEN 'double'
+            ELSE 'string' END AS value_type
+FROM k JOIN t ON k.event_type IS NOT DISTINCT FROM t.event_type
+"""
+
+
+def page_flow(spark, tables_dir, gap=engagement.SESSION_GAP):
+    """How often one page leads to another within ``gap``, and where users leave."""
+    return engagement.page_flow(_bronze(spark, tables_dir), gap)
+
+
+PAGE_FLOW_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, event_time, event_id, metadata['page'] AS page FROM bronze_events
+           WHERE {_ACTIVE} AND event_type = 'view' AND metadata['page'] IS NOT NULL),
+n AS (SELECT *, lead(page) OVER w AS next_page, lead(event_time) OVER w AS next_time FROM v
+      WINDOW w AS (PARTITION BY user_id ORDER BY event_time, event_id NULLS FIRST, page)),
+m AS (SELECT user_id, page AS from_page, CASE WHEN next_time - event_time <= INTERVAL 30 MINUTE THEN next_page END AS to_page FROM n)
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM m GROUP BY from_page, to_page
+"""

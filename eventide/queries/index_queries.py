@@ -170,7 +170,8 @@ SEARCH_TERM = "view"
 
 def search_metrics(spark, tables_dir, term: str | None = SEARCH_TERM, start=None, end=None):
     """Per-minute metrics whose type contains the search term as a token."""
-    return metrics.search(_latest(spark, tables_dir), term, start, end)
+    latest = windows.latest_counts(metrics.on_dates(_index(spark, tables_dir), start, end))
+    return metrics.search(latest, term, start, end)
 
 
 SEARCH_METRICS_SQL = r"""

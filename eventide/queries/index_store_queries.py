@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators import changelog
 from eventide.plans import index_compaction as index_compaction_job
 from eventide.plans import index_store, snapshots
 from eventide.session import scratch_dir, use_utc
@@ -86,6 +87,29 @@ SELECT batch_id, CAST(2 * seq AS BIGINT), doc FROM d
 """
 
 
+def index_rebuild(spark, tables_dir):
+    """Bulk requests that fill a lost index from silver; sending them again adds no documents."""
+    use_utc(spark)
+    return index_store.rebuild_requests(read_table(spark, tables_dir, "silver_counts"))
+
+
+def keyed_table_expiry(spark, tables_dir):
+    """Replaced versions of keyed tables that no open read sees, for the deployment to delete."""
+    use_utc(spark)
+    return changelog.expired_versions(read_table(spark, tables_dir, "keyed_versions"), read_table(spark, tables_dir, "keyed_reads"))
+
+
+KEYED_TABLE_EXPIRY_SQL = """
+WITH v AS (SELECT *, min(version_id) FILTER (WHERE committed) OVER (
+             PARTITION BY table_name, date ORDER BY version_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS replaced_by
+           FROM keyed_versions)
+SELECT version_id, table_name, date, path FROM v
+WHERE replaced_by IS NOT NULL AND NOT (committed AND EXISTS (
+  SELECT 1 FROM keyed_reads r WHERE r.ended_at IS NULL AND r.table_name = v.table_name
+                              AND r.version_id >= v.version_id AND r.version_id < v.replaced_by))
+"""
+
+
 def index_bulk_delivery(spark, tables_dir, sender=None):
     """Deliver bulk request bodies per batch; without a sender the bodies are only checked."""
     requests = index_store.bulk_requests(index_store.bulk_lines(_index(spark, tables_dir)))

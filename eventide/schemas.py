@@ -22,6 +22,9 @@ EVENT = StructType([
 
 BRONZE = StructType(EVENT.fields + [StructField("date", DateType())])
 
+BRONZE_RAW = StructType([StructField("kafka_partition", IntegerType()), StructField("offset", LongType()),
+                         *BRONZE.fields, StructField("raw", BinaryType())])
+
 WINDOW = StructType([
     StructField("start", TimestampType()),
     StructField("end", TimestampType()),

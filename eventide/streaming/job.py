@@ -5,6 +5,8 @@
   once per window (append mode), date-partitioned Parquet;
 * index: running per-minute counts of every group a micro-batch changed
   (update mode), written per micro-batch into the batch-keyed changelog;
+* bronze_raw (on request): bronze with the log position and original bytes of
+  each record, so that malformed ones can be decoded again without the log;
 * current (on request): the same counts in a table with one row per window and
   type, which serves metrics without the changelog;
 * counts_once (on request): silver's counts, but with each event counted once
@@ -32,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.operators.decode import decode, with_event_date
 from eventide.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, flatten_window, minute_counts, window_counts
 from eventide.plans import change_table, index_store
-from eventide.schemas import BRONZE, EVENT_FIELDS, INDEX, SILVER
+from eventide.schemas import BRONZE, BRONZE_RAW, EVENT_FIELDS, INDEX, SILVER
 
 SINKS = ("bronze", "silver", "index")
 # Read what is there, then stop.
@@ -74,8 +76,8 @@ class JobPaths:
 
 
 def decoded_events(records: DataFrame) -> DataFrame:
-    """Decoded events of a record stream (or table), keeping the log position and append time."""
-    return decode(records, keep=["kafka_partition", "offset", "kafka_ts"])
+    """Decoded events of a record stream (or table), keeping the log position, append time and original value."""
+    return decode(records, keep=["kafka_partition", "offset", "kafka_ts", "value"])
 
 
 def start_bronze(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
@@ -87,6 +89,15 @@ def start_bronze(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABL
             .start(paths.table("bronze")))
 
 
+def start_bronze_raw(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
+    kept = with_event_date(events).select("kafka_partition", "offset", *EVENT_FIELDS, "date", F.col("value").alias("raw"))
+    return (kept.writeStream.format("parquet").outputMode("append")
+            .partitionBy("date")
+            .option("checkpointLocation", paths.checkpoint("bronze_raw"))
+            .trigger(**trigger)
+            .start(paths.table("bronze_raw")))
+
+
 def start_silver(events: DataFrame, paths: JobPaths, trigger: Mapping = AVAILABLE_NOW,
                  delay: str = WATERMARK_DELAY) -> StreamingQuery:
     counts = minute_counts(events.withWatermark("event_time", delay))
@@ -138,7 +149,7 @@ def start_counts_once(events: DataFrame, paths: JobPaths, trigger: Mapping = AVA
             .start(paths.table("counts_once")))
 
 
-STARTERS = {"bronze": start_bronze, "silver": start_silver, "index": start_index, "current": start_current,
+STARTERS = {"bronze": start_bronze, "bronze_raw": start_bronze_raw, "silver": start_silver, "index": start_index, "current": start_current,
             "counts_once": start_counts_once}
 
 
@@ -264,6 +275,10 @@ def read_bronze(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return spark.read.schema(BRONZE).parquet(paths.table("bronze")).select(*EVENT_FIELDS, "date")
 
 
+def read_bronze_raw(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    return spark.read.schema(BRONZE_RAW).parquet(paths.table("bronze_raw")).select(*BRONZE_RAW.fieldNames())
+
+
 def read_silver(spark: SparkSession, paths: JobPaths, sink: str = "silver") -> DataFrame:
     """Final counts in flat form: window_start, window_end, event_type, event_count, date."""
     return spark.read.schema(SILVER).parquet(paths.table(sink)).select(

@@ -49,6 +49,18 @@ def test_sessions_equal_a_walk_through_each_users_events(spark, small_dir, gap):
     assert {r.user_id: r.sessions for r in engagement.session_metrics(events, gap).collect()} == wanted
 
 
+def test_page_flow_follows_views_across_stretches(spark):
+    def view(user, minute, page, event_id="e", seconds=0):
+        return user, "view", at(minute, seconds), event_id, {"page": page}
+
+    rows = [view("a", 1, "home"), view("a", 1, "home"), view("a", 29, "cart"), view("a", 59, "home"), view("a", 89, "end", seconds=1),
+            view("b", 5, "x", None), view("b", 5, "a", "1"), view("b", 5, "b", "1"), view(" ", 5, "x"), ("a", "click", at(2), "e", {"page": "x"})]
+    events = spark.createDataFrame(rows, "user_id string, event_type string, event_time timestamp, event_id string, metadata map<string,string>")
+    found = {(r.from_page, r.to_page): (r.moves, r.users, r.share) for r in engagement.page_flow(events).collect()}
+    assert found == {("home", "cart"): (1, 1, 0.5), ("cart", "home"): (1, 1, 1.0), ("home", None): (1, 1, 0.5), ("end", None): (1, 1, 1.0),
+                     ("x", "a"): (1, 1, 1.0), ("a", "b"): (1, 1, 1.0), ("b", None): (1, 1, 1.0)}
+
+
 def test_funnel_counts_steps_in_order(spark):
     rows = [("tie", "view", at(5)), ("tie", "click", at(5)), ("tie", "purchase", at(5)),
             ("late view", "click", at(1)), ("late view", "view", at(2)), ("late view", "purchase", at(3)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,18 @@ def test_delivery(spark, changelog, tmp_path):
 
 def test_roundtrip_query(spark, odd_dir, changelog):
     assert _same_multiset(index_store_queries.index_roundtrip(spark, odd_dir), changelog)
+
+
+def test_rebuild_requests_keep_one_document_for_each_key(spark):
+    minute = datetime(2024, 1, 1, 23, 59)
+    window = (minute, minute + timedelta(minutes=5))
+    silver = spark.createDataFrame([(window, "a", 3), (window, "a", 5), (window, None, 1), (window, "", 1), (window, "null", 1), (None, "a", 1)],
+                                   "window struct<start: timestamp, end: timestamp>, event_type string, event_count long")
+    first, second = ({r.doc_id: r for r in index_store.rebuild_requests(s).collect()} for s in (silver, silver.withColumn("event_count", F.lit(9))))
+    assert len(first) == 4 and first.keys() == second.keys()
+    for row in first.values():
+        action, document, rest = row.request.split("\n")
+        assert json.loads(action) == {"index": {"_index": index_store.INDEX_NAME, "_id": row.doc_id}} and rest == ""
+        assert json.loads(document) == {"event_type": row.event_type, "event_count": row.event_count, "date": "2024-01-01",
+                                        "window_start": "2024-01-01 23:59:00", "window_end": "2024-01-02 00:00:00"}
+    assert sorted(r.event_count for r in first.values()) == [1, 1, 1, 5]

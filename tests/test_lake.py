@@ -125,3 +125,13 @@ def test_backfill_replaces_only_range(spark, odd_dir, tmp_path):
     after = spark.read.parquet(target)
     assert after.filter(F.col("date") == F.lit(last)).count() == 0
     assert after.filter(F.col("date") < F.lit(last)).count() == before
+
+
+def test_files_of_two_schemas_read_as_one_table(spark, tmp_path):
+    root = str(tmp_path / "table")
+    old = spark.createDataFrame([("a", date(2024, 1, 1))], "event_id string, date date")
+    new = spark.createDataFrame([("b", "web", date(2024, 1, 2))], "event_id string, source string, date date")
+    lake_jobs.write_partitioned(old, root)
+    lake_jobs.write_partitioned(new, root, mode="append")
+    merged = lake_jobs.read_merged(spark, root)
+    assert {(r.event_id, r.source, r.date) for r in merged.collect()} == {("a", None, date(2024, 1, 1)), ("b", "web", date(2024, 1, 2))}

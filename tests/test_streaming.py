@@ -273,3 +273,13 @@ def test_live_job_stops_all_sinks_when_one_fails(spark, small_log, tmp_path, dra
     with pytest.raises(Exception, match="ZeroDivisionError"):
         job.run_until(queries, stopping=lambda: draining)
     assert not any(q.isActive for q in queries)
+
+
+def test_remembered_ids_are_read_by_day(spark, tmp_path):
+    """A re-delivery within the remembered days is dropped; a later batch reads no older ids."""
+    write = stateful.dedup_writer(str(tmp_path / "kept"), str(tmp_path / "seen"), days=2)
+    columns = "kafka_partition int, offset long, event_id string, event_time timestamp, event_type string, user_id string, kafka_ts timestamp"
+    for batch, day in enumerate([1, 3, 6]):
+        at = datetime(2024, 1, day)
+        write(spark.createDataFrame([(0, 2 * batch, "a", at, "t", "u", at), (0, 2 * batch + 1, None, at, "t", "u", at)], columns), batch)
+    assert {r.offset for r in stateful.read_dedup(spark, str(tmp_path / "kept")).collect()} == {0, 1, 3, 4, 5}
