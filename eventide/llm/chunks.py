@@ -15,6 +15,7 @@ REMEMBERED = 1 << 18
 
 WORD_END = "</w>"
 WORDS_AT_ONCE = 64
+TEXTS_AT_ONCE = 256
 
 
 def flat(ids: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +101,9 @@ def word_encoder(path: str) -> ChunkEncoder:
     ends = np.zeros(max(table.get_vocab().values()) + 1, bool)
     ends[[i for t, i in table.get_vocab().items() if t.endswith(WORD_END)]] = True
 
-    def one_by_one(chunks):
-        return flat([e.ids for e in table.encode_batch(chunks, add_special_tokens=False)])
+    def one_by_one(chunks):  # in small batches, since the library keeps much more than ids of each
+        return flat([e.ids for i in range(0, len(chunks), TEXTS_AT_ONCE)
+                     for e in table.encode_batch(chunks[i:i + TEXTS_AT_ONCE], add_special_tokens=False)])
 
     def encode(chunks):
         plain = np.fromiter(map(_one_word, chunks), bool, len(chunks))

@@ -77,8 +77,11 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer: str | None
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.encode_words(read_table(spark, tables_dir, "documents"), tokenizer, end_id=1).write.parquet(f"{root}/encoded")
     token_files.write_token_files(spark.read.parquet(f"{root}/encoded"), root, token_files.number_type(tokenizer))
-    return token_files.read_token_files(spark, root).select(
+    held = token_files.read_token_files(spark, root).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    with token_files.few_blocks_at_once(spark):
+        held.write.parquet(f"{root}/documents")
+    return spark.read.parquet(f"{root}/documents")
 
 
 def periodic_run_report(docs: DataFrame) -> DataFrame:

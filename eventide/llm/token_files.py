@@ -20,6 +20,9 @@ count) and ``parts`` (part, start: the ids in all parts before it).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -29,6 +32,8 @@ from pyspark.sql import functions as F
 from eventide.llm.arrays import SPACED_LOWER, Words, pieces, text_bytes
 from eventide.llm.chunks import tokenizer, word_encoder, word_parts
 
+ENCODED_BYTES = 1 << 20
+"""Text bytes encoded at once. More of them save little time and take much memory."""
 BLOCK_IDS = 1 << 18
 """Ids after which a block ends; a longer document forms a block of its own."""
 MARK = "\0end of block 0f6f7a1c-5f0e-4b3e-9d51-9f3d6a2f7c44\0"
@@ -97,7 +102,7 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, doc_id: str
 
     def run(batches):
         encoder = None
-        for part in pieces(batches, 1):
+        for part in pieces(batches, 1, ENCODED_BYTES):
             encoder = encoder or word_encoder(tokenizer_path)
             words = Words(part.column(1), SPACED_LOWER)
             edges, ends = word_parts(words)
@@ -187,11 +192,23 @@ def read_ranks(spark: SparkSession, root: str) -> np.ndarray:
     return found.column("id").to_numpy().astype(np.int64)
 
 
+@contextmanager
+def few_blocks_at_once(spark: SparkSession, blocks: int = 8) -> Iterator[None]:
+    """For jobs that run inside: Spark hands tasks so many rows at a time, since its usual thousands of blocks fill their memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(blocks))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_token_files(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, start, ids) of every document in the files.
 
     ``start`` counts the ids of all documents before it; ``ids`` holds unsigned 32-bit
-    little-endian numbers.
+    little-endian numbers. Run jobs over many files inside ``few_blocks_at_once``.
     """
     by_rank = read_ranks(spark, root).astype("<u4")
     starts = {r.part: r.start for r in spark.read.parquet(f"{root}/parts").collect()}
