@@ -9,7 +9,6 @@ the centroid's own training texts of such a length do.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ PLACES = 4096
 UNKNOWN = "und"
 FARTHEST, ROOM = 0.01, 0.7
 """Share of the training texts that count as far off, and what part of their cosine is still enough."""
-LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(b if chr(b).isalpha() and b < 128 or b > 127 else 32 for b in range(256))
 
 
@@ -116,7 +114,7 @@ class Centroids:
         counts = ngram_counts(texts)
         cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(axis=1)
-        known = [bool(t and LETTER.search(t)) for t in texts]
+        known = [any(map(str.isalpha, t or "")) for t in texts]
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
                 np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float),
                 np.where(known, self.least[best] * self._usual(counts), 1))

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from eventide.llm.columns import add_text_columns
 
-TOKEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|head)\b.*?(?:</\1\s*>|$)|<[/!?a-z][^>]*(?:>|$)|[^<]+|<")
+TOKEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|$)|<[/!?a-z][^>]*(?:>|$)|[^<]+|<")
 TAG = re.compile(r"(?s)<(/?)([a-zA-Z][\w:-]*)(.*)")
 NAME = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark q rb rp rt rtc ruby s samp small span strike strong sub sup time tt u var wbr".split())
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 TEXT = frozenset(("article", "main"))
 OTHER = frozenset("""nav footer header aside form ad ads advert banner menu sidebar cookie notice comment comments
 related share social promo newsletter subscribe breadcrumb copyright login popup""".split())

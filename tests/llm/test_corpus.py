@@ -276,3 +276,15 @@ def test_empty_tables_give_empty_results(spark, docs):
                   piece_encoding.encode_texts(none, model), fertility.quality_rules(none, model),
                   maxent_lm.score_texts(none), page_blocks.main_texts(pages)):
         assert found.collect() == []
+
+
+def test_blocks_of_pages_with_optional_tags_left_out():
+    page = "<html><head><title>Site</title><meta charset=utf-8><div><p>First <ruby>ka<rt>n</rt></ruby>ji</p><p>Se<button>con</button>d</p></div>"
+    assert [text for text, _, _ in page_blocks.blocks(page)] == ["First kanji", "Second"]
+    assert page_blocks.blocks(page) == page_blocks.blocks(page.replace("<div>", "</head><div>"))
+
+
+def test_signs_and_numbers_are_no_letters():
+    model = language_centroids.Centroids([("the cat and the dog", "en"), ("der Hund und die Katze", "de")])
+    found, score, _ = model.predict(["\u00bd \u00b2 \u2460 12 _", "", None, "1 the"])
+    assert found == ["und", "und", "und", "en"] and score[:3].tolist() == [0, 0, 0]
