@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from eventide.llm.columns import add_text_columns
 
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
+REMEMBERED = 1 << 18
 
 
 def _codes(text: str) -> np.ndarray:
@@ -80,6 +82,11 @@ class Vocabulary:
         self.raw_begin = np.cumsum(self.raw_size) - self.raw_size
         inner = any(SPACE in table.id_to_piece(i).lstrip(SPACE) for i in usable)
         self.word = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        self._forget()
+
+    def _forget(self):
+        self.numbers: dict[str, int] = {}
+        self.found, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position, piece) of every occurrence of every piece, by position."""
@@ -145,8 +152,13 @@ class Vocabulary:
         return ids, np.bincount(word, minlength=len(words))
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' token ids, one text after another, and where each text begins, with the end."""
-        numbers: dict[str, int] = {}
+        """All texts' token ids, one text after another, and where each text begins, with the end.
+
+        Words of earlier calls are remembered up to a number that bounds memory.
+        """
+        if len(self.numbers) > REMEMBERED:
+            self._forget()
+        numbers, before = self.numbers, len(self.numbers)
         words, ends = [], [0]
         for text in texts:
             if text:
@@ -155,9 +167,13 @@ class Vocabulary:
             ends.append(len(words))
         if not words:
             return np.zeros(0, np.int64), np.zeros(len(ends), np.int64)
-        ids, count = self.encode_words(list(numbers))
-        begin, words = np.cumsum(count) - count, np.array(words)
-        return ids[ranges(begin[words], count[words])], np.append(0, np.cumsum(count[words]))[ends]
+        if len(numbers) > before:
+            ids, count = self.encode_words(list(islice(numbers, before, None)))
+            self.found = np.append(self.found, ids.astype(np.int32))
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(count))
+        words = np.array(words)
+        count = self.ends[words + 1] - self.ends[words]
+        return self.found[ranges(self.ends[words], count)], np.append(0, np.cumsum(count))[ends]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of token ids, without the space that encoding puts before it."""
