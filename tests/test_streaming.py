@@ -198,6 +198,11 @@ def test_staged_hours_have_equal_numbers_of_files(spark, small_log, tmp_path):
     assert _same(replay.read_staged(spark, str(staged)), small_log)
 
 
+def test_busy_hours_are_read_by_several_tasks(spark):
+    busy = spark.range(120_000).select(F.lit(datetime(2024, 1, 1, 5)).alias("kafka_ts"))
+    assert replay.files_per_hour(busy) == 3
+
+
 def test_keyed_table_is_empty_before_its_first_write(spark, tmp_path):
     assert stateful.read_keyed(spark, str(tmp_path / "none"), stateful.USER_ACTIVITY).count() == 0
 
