@@ -203,6 +203,19 @@ def test_busy_hours_are_read_by_several_tasks(spark):
     assert replay.files_per_hour(busy) == 3
 
 
+def test_partitions_of_deduplication_follow_the_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stateful, "RECORDS_PER_PARTITION", 10)
+    used, append = [], stateful.batch_table.append_batches
+    monkeypatch.setattr(stateful.batch_table, "append_batches", lambda *args: (
+        used.append(spark.conf.get("spark.sql.shuffle.partitions")), append(*args)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = spark.range(200).selectExpr("0 as kafka_partition", "id as offset", "string(id) as event_id", "timestamp'2024-01-01' as event_time",
+                                       "'t' as event_type", "'u' as user_id", "timestamp'2024-01-01' as kafka_ts")
+    stateful.dedup_writer(str(tmp_path / "kept"), str(tmp_path / "seen"))(rows, 0)
+    assert used[0] == "20" and spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert stateful.read_dedup(spark, str(tmp_path / "kept")).count() == 200
+
+
 def test_keyed_table_is_empty_before_its_first_write(spark, tmp_path):
     assert stateful.read_keyed(spark, str(tmp_path / "none"), stateful.USER_ACTIVITY).count() == 0
 
