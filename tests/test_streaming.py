@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import activity, decode as dec
+from eventide.queries import stream_queries
 from eventide.streaming import job, replay, schedule, stateful
 
 
@@ -203,6 +204,12 @@ def test_busy_hours_are_read_by_several_tasks(spark):
     assert replay.files_per_hour(busy) == 3
 
 
+def test_differences_count_repeated_rows(spark):
+    got, expected = (spark.createDataFrame([(x,) for x in rows], "event_type string") for rows in (["a", "a", "b", None], ["a", "c", "c", None]))
+    assert tuple(stream_queries._differences(got, expected).first()) == (4, 2, 2)
+    assert tuple(stream_queries._differences(got.limit(0), got.limit(0)).first()) == (0, 0, 0)
+
+
 def test_partitions_of_deduplication_follow_the_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stateful, "RECORDS_PER_PARTITION", 10)
     used, append = [], stateful.batch_table.append_batches
