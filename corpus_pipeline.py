@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import contamination, jaccard_join, language_centroids, piece_encoding, substring_dedup
-from eventide.llm.coverage import keyed_texts
-from eventide.session import scratch_dir
+from eventide.session import scratch_dir, use_small_batches
 from eventide.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
+    use_small_batches(spark)
     whole = docs.select("text", F.struct("*").alias("document"))
     found = language_centroids.identify(whole, language_centroids.fit(docs))
     return found.where(~F.col("rejected")).select("document.*")
@@ -34,6 +34,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Rows without an id count as last, and of equal ids the one with the least key stays.
     Only texts make rows copies of each other, not their ids.
     """
+    use_small_batches(spark)
     keyed = docs.withColumn("row_key", row_key(docs))
     groups = jaccard_join.near_duplicates(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
@@ -44,16 +45,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the strings of earlier ones; those of which nothing is left go."""
-    kept = substring_dedup.remove_repeated_strings(docs).select("key", "kept", "n_removed").dropDuplicates(["key"])
-    text = F.when(F.col("n_removed") == 0, F.col("document.text")).otherwise(F.col("kept"))
+    use_small_batches(spark)
+    emptied = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), F.lit("")))
+    text = F.when(F.col("document.text").isNotNull(), F.col("kept"))
     document = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    return (keyed_texts(docs, "doc_id", "text", F.struct("*").alias("document")).select("key", "document").join(kept, "key")
+    return (substring_dedup.remove_repeated_strings(docs, more=[emptied.alias("document")])
             .where((F.length(F.trim("kept")) > 0) | (F.col("n_removed") == 0))
             .select(document.alias("document")).select("document.*"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no passage of a benchmark text."""
+    use_small_batches(spark)
     keyed = docs.withColumn("row_key", row_key(docs))
     found = contamination.contamination_report(
         keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
@@ -63,6 +66,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document with its token ids."""
+    use_small_batches(spark)
     return piece_encoding.encode_texts(docs, piece_encoding.read_vocabulary())
 
 

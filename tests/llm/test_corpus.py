@@ -119,6 +119,16 @@ def test_strings_around_a_frequent_line_spread_over_groups(spark):
     assert len(found) == 199 and found == cuts(10**6)
 
 
+def test_strings_of_many_pieces_share_their_rows(spark, monkeypatch):
+    """However many groups there are, a task sends about one row to each for all its pieces."""
+    monkeypatch.setattr(substring_dedup, "PIECE_BYTES", 1 << 12)
+    line = " ".join(f"word{i}" for i in range(200))
+    docs = keyed_texts(spark.createDataFrame([(i, f"{i} {line} {i}") for i in range(60)], "doc_id long, text string").coalesce(1), "doc_id", "text")
+    repeats = find_repeats(docs.select("text"), lambda part: (lambda a: a.grams[a.anchor])(substring_dedup.Anchored(part.column(0), 50)), 10_000)
+    sent = substring_dedup.shared_strings(docs, 50, 10, repeats).where("content is not null")
+    assert sent.count() <= 10
+
+
 def test_suffix_rounds_keep_order_and_common_prefixes():
     draw = np.random.default_rng(1)
     table = draw.integers(97, 99, (9, 30)).astype(np.uint8)
