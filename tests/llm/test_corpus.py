@@ -288,6 +288,14 @@ def test_empty_tables_give_empty_results(spark, docs):
         assert found.collect() == []
 
 
+def test_every_word_of_a_block_counts():
+    words = [f"w{i}" for i in range(60)]
+    usual = page_blocks.describe([(" ".join(words), ["p"], 0.0)])
+    for at in range(60):
+        other = page_blocks.describe([(" ".join([*words[:at], *["another"] * 5, *words[at + 5:]][:60]), ["p"], 0.0)])
+        assert (usual != other).any()
+
+
 def test_blocks_of_pages_with_optional_tags_left_out():
     page = "<html><head><title>Site</title><meta charset=utf-8><div><p>First <ruby>ka<rt>n</rt></ruby>ji</p><p>Se<button>con</button>d</p></div>"
     assert [text for text, _, _ in page_blocks.blocks(page)] == ["First kanji", "Second"]
