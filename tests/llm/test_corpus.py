@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +219,25 @@ def test_unigram_scores_are_exact_and_training_helps(docs, texts):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_rare_words_matter_as_context_and_as_answer():
+    texts = pa.array(["seldom apple", "unusual pear", "apple seldom", "pear unusual"] * 400)
+    hashes, edges = maxent_lm.tokens(texts)
+    of = lambda text: maxent_lm.tokens(pa.array([text]))
+    frequent = np.array([of(w)[0][0] for w in ("apple", "pear")])
+    words, counts = np.unique(hashes, return_counts=True)
+    group = maxent_lm.word_groups(words)
+    model = maxent_lm.MaxEnt(frequent, np.full(2, 800.0), np.bincount(group, counts, maxent_lm.MEMBERS),
+                             np.bincount(group, minlength=maxent_lm.MEMBERS))
+    grown = [np.zeros((maxent_lm.ROWS, n + 1), np.float32) for n in (maxent_lm.CLASSES, maxent_lm.MEMBERS)]
+    model.gradients(hashes, edges, grown)
+    for weights, g in zip((model.classes, model.members), grown):
+        weights[:maxent_lm.ROWS] -= g[:, :-1] / (g[:, -1:] + 1)
+    score = lambda text: model.score(*of(text))[0][0]
+    assert score("seldom apple") > score("seldom pear") + 0.1
+    assert score("unusual pear") > score("unusual apple") + 0.1
+    assert score("apple seldom") > score("pear seldom") + 0.1
+
+
 def test_documents_pass_through_many_groups(spark):
     texts = keyed_texts(spark.range(400).selectExpr("id as doc_id", "concat('text ', id) as text").repartition(16),
                         "doc_id", "text", F.lit(False).alias("held_out"))
