@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import queries, token_alignment, token_files
+from eventide.llm.arrays import pieces
 from eventide.llm.chunks import tokenizer, word_encoder
 from eventide.llm.periodic_runs import periodic_runs, runs
 from eventide.session import scratch_dir
@@ -98,6 +99,15 @@ def test_forgetting_words_changes_no_ids():
     assert [x.tolist() for x in first[0]] == [x.tolist() for x in again[0]]
 
 
+def test_a_task_returns_its_memory_when_its_input_ends():
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) * 4096
+    held = [np.ones(1 << 14, np.uint8) for _ in range(1 << 13)]
+    del held[:-1]
+    before = resident()
+    assert sum(p.num_rows for p in pieces([pa.record_batch({"text": ["a text"] * 100})])) == 100
+    assert before - resident() > 64 << 20
+
+
 def all_runs(words):
     """Every run by its definition, trying all periods at all places."""
     found = []
