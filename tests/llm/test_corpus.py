@@ -10,6 +10,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -22,6 +23,7 @@ from eventide.llm import (
     contamination, fertility, jaccard_join, language_centroids, maxent_lm, page_blocks, passage_quality,
     piece_encoding, substring_dedup, window_dedup,
 )
+from eventide.llm.arrays import pieces
 from eventide.llm.components import connected_components
 from eventide.llm.coverage import keyed_texts
 from eventide.llm.repeats import find_repeats
@@ -206,6 +208,18 @@ def test_tokens_equal_the_library_and_decode(spark, docs, texts):
     assert all(r.restored for r in piece_encoding.encode_texts(docs, model).collect())
 
 
+def test_encoding_new_words_takes_bounded_memory():
+    draw = random.Random(4)
+    rows = [" ".join("".join(draw.choices("abcdefghij", k=8)) for _ in range(300)) for _ in range(1000)]
+    vocabulary = piece_encoding.Vocabulary(piece_encoding.read_vocabulary())
+    tracemalloc.start()
+    for part in pieces([pa.record_batch({"text": rows})], size=piece_encoding.ENCODED_BYTES):
+        vocabulary.encode(part.column(0).to_pylist())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 150 << 20
+
+
 def test_unigram_scores_are_exact_and_training_helps(docs, texts):
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
     tokens = lambda t: [*spaced(lower(t)), ""]
