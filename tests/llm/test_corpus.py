@@ -142,6 +142,17 @@ def test_suffix_rounds_keep_order_and_common_prefixes():
             assert n == next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
 
 
+def test_anchors_of_long_texts_are_the_least_fingerprints():
+    """Also where the blocks of strings that are looked at together meet."""
+    draw = random.Random(3)
+    rows = ["".join(draw.choice("abcdefgh ") for _ in range(n)) for n in (substring_dedup.BLOCK + 500, 20, 0, 49, 50, 3000)]
+    found = substring_dedup.Anchored(pa.array(rows), 50)
+    upper, at = found.grams >> np.uint64(32), 0
+    strings = [(k, doc, k + int(upper[k:k + 35].argmin()))
+               for doc, (a, b) in enumerate(zip(found.edges, found.edges[1:])) for k in range(a, b - 49)]
+    assert strings == [(b + k, d, a) for b, n, d, a in zip(found.begin, found.strings, found.doc, found.anchor) for k in range(n)]
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = []
     for _, t in texts:
