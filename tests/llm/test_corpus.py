@@ -171,6 +171,21 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert rows_of(jaccard_join.near_duplicates(docs), "doc_id", "n_shingles", "component_id") == sorted(expected, key=repr)
 
 
+def test_texts_that_are_not_similar_enough_do_not_all_meet(spark, monkeypatch):
+    """Many versions of one text, half of them too different to link with anything."""
+    met, matches = [], jaccard_join._matches
+    monkeypatch.setattr(jaccard_join, "_matches", lambda *a: met.append(matches(*a)) or met[-1])
+    rows = []
+    for i in range(120):
+        words = [f"word{k}" for k in range(150)]
+        for k in range(5 if i % 2 else 1):
+            words[10 + 30 * k - k * (i % 7)] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i if i % 2 else 0) for i in range(120)}
+    assert met[0].count() < 120
+
+
 def test_components_of_long_paths(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (50, 50)], "a long, b long")
     found = dict(connected_components(links).collect())
