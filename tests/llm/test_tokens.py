@@ -99,6 +99,16 @@ def test_forgetting_words_changes_no_ids():
     assert [x.tolist() for x in first[0]] == [x.tolist() for x in again[0]]
 
 
+def test_words_of_every_kind_keep_their_places():
+    """Plain words skip the tokenizer's cleaning of texts; the others do not."""
+    path = vocabulary("word_bpe_49k.json")
+    words = ["running", "Straße", "ÜBER", "12", "naïve", "日本", "it", "Token", ",,", "x", "running"]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    (ids, count), = word_encoder(path)(data, np.cumsum([0, *(len(w.encode()) for w in words)]))
+    wanted = [tokenizer(path).encode(w, add_special_tokens=False).ids for w in words]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(count)[:-1])] == wanted
+
+
 def test_a_task_returns_its_memory_when_its_input_ends():
     resident = lambda: int(open("/proc/self/statm").read().split()[1]) * 4096
     held = [np.ones(1 << 14, np.uint8) for _ in range(1 << 13)]
